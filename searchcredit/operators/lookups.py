@@ -1,0 +1,18 @@
+"""Size-checked broadcasting of lookup tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def small_side(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The count runs on the (small) lookup only. Beyond the bound the join falls
+    back to a shuffle join, which adaptive execution may still broadcast once
+    it has measured the real size.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
