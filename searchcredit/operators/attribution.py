@@ -65,7 +65,8 @@ def touch_order(time_col: str, domain_col: str, keyword_col: str) -> list[Column
     ]
 
 
-def _order_key(time_col: str, domain_col: str, keyword_col: str) -> Column:
+def touch_order_key(time_col: str, domain_col: str, keyword_col: str) -> Column:
+    """Comparable struct of the touch order (each key preceded by its is-null flag)."""
     t, d, k = F.col(time_col), F.col(domain_col), F.col(keyword_col)
     return F.struct(
         t.isNull().alias("t_null"),
@@ -83,7 +84,7 @@ def _tagged(value_col: str, time_col: str, domain_col: str, keyword_col: str) ->
     return F.when(
         v.isNotNull(),
         F.struct(
-            _order_key(time_col, domain_col, keyword_col).alias("o"),
+            touch_order_key(time_col, domain_col, keyword_col).alias("o"),
             v.alias("v"),
             F.col(time_col).alias("time"),
         ),

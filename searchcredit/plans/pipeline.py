@@ -146,7 +146,7 @@ def valid_hits_sql(extra: str = "") -> str:
 
 def touched_sql(source: str, name: str = "touched", keep: str = "") -> str:
     """CTE ``name``: ``source`` rows plus hit_time, base_domain, se_domain, se_keyword."""
-    stripped = r"regexp_replace(regexp_replace(lower(s.referrer), '^[\x00-\x20]+', ''), '[\t\r\n]', '', 'g')"
+    stripped = r"regexp_replace(regexp_replace(lower(coalesce(s.referrer, '')), '^[\x00-\x20]+', ''), '[\t\r\n]', '', 'g')"
     host = r"regexp_extract(s._ref, '^(?:[a-z][a-z0-9+.\-]*:)?//(?:[^/?#]*@)?([^/?#:]*)', 1)"
     query = r"regexp_extract(s._ref, '^[^?#]*\?([^#]*)', 1)"
     value = (
@@ -160,7 +160,7 @@ def touched_sql(source: str, name: str = "touched", keep: str = "") -> str:
         f"THEN regexp_extract(s._host, '[^.]*\\.[^.]*$', 0) ELSE s._host END AS base_domain FROM {name}_s1 s), "
         f"{name}_s3 AS (SELECT s.*, e.se_domain, e.query_param, {value} AS _val "
         f"FROM {name}_s2 s LEFT JOIN engine_registry e ON s.base_domain = e.se_domain), "
-        f"{name} AS (SELECT s.* EXCLUDE (_ref, _host, _qs, _val, query_param), "
+        f"{name} AS (SELECT s.* EXCLUDE (_ref, _host, _qs, _val), "
         f"{sql_number('s.hit_time_gmt', 'DOUBLE')} AS hit_time, "
         f"CASE WHEN s._val IS NOT NULL THEN {sql_decode('substr(s._val, length(s.query_param) + 2)')} END "
         f"AS se_keyword FROM {name}_s3 s)"
@@ -205,9 +205,9 @@ def attribution_sql(scope: str = "", visitor: str = "ip", model: str = "last") -
     )
 
 
-def report_sql(scope: str = "", visitor: str = "ip", model: str = "last") -> str:
+def report_sql(scope: str = "", visitor: str = "ip", model: str = "last", scope_name: str = "collector") -> str:
     """Reference SQL of the formatted keyword revenue report."""
-    keep = "scope AS collector, " if scope else ""
+    keep = f"scope AS {scope_name}, " if scope else ""
     group = "scope, " if scope else ""
     return attribution_sql(scope, visitor, model) + (
         f"SELECT {keep}touch_domain AS search_engine_domain, touch_keyword AS search_keyword, "
