@@ -267,3 +267,34 @@ PURCHASE_REVENUE_RECONCILIATION_SQL = pipeline.attribution_sql() + ", " + _TOTAL
     "(SELECT CAST(coalesce(sum(revenue), 0) AS DECIMAL(24,6)) FROM totals WHERE revenue <> 0) "
     "AS report_revenue"
 )
+
+
+def file_report(spark: SparkSession, tables_dir: str, file: str | None = None) -> DataFrame:
+    """The keyword revenue report of one delivered file alone (default: the least file path).
+
+    A file whose header lacks a required name fails with the missing names; a
+    file without a ``raw_files`` row is a missing-file error.
+    """
+    from searchcredit.operators.hits import header_missing
+    from searchcredit.schema import MissingColumnsError
+
+    t = HitTables(spark, tables_dir)
+    files = t.raw_files
+    chosen = files.where(F.col("file_path") == file) if file else files.orderBy("file_path").limit(1)
+    entry = chosen.select("file_path", header_missing("header").alias("missing")).first()
+    if entry is None:
+        raise FileNotFoundError(f"no delivered file {file!r}")
+    if entry["missing"]:
+        raise MissingColumnsError(entry["missing"], where=entry["file_path"])
+    hits = t.hit_log.where(F.col(SOURCE_FILE) == entry["file_path"])
+    from searchcredit.operators.hits import fill_empty
+    from searchcredit.schema import HIT_COLUMNS
+
+    return report_rows(pipeline.keyword_totals(fill_empty(hits.select(*HIT_COLUMNS, SOURCE_FILE)), t.engine_registry))
+
+
+FILE_REPORT_SQL = pipeline.report_sql().replace(
+    "WHERE h.source_file IN (SELECT file_path FROM raw_files",
+    "WHERE h.source_file = (SELECT min(file_path) FROM raw_files) AND h.source_file IN "
+    "(SELECT file_path FROM raw_files",
+)
