@@ -117,6 +117,8 @@ def carry_touches(
 
     hits = hits.withColumn("_dom", dom).withColumn("_kw", kw)
     keys = [*visitor, SEGMENT]
+    # The summary ignores repeats, so the optimizer reads it from a narrow
+    # projection of the hits (visitor, time, touch) without de-duplicating.
     summary = hits.groupBy(*keys).agg(
         F.max("_dom").alias("_seg_last_dom"),
         F.max("_kw").alias("_seg_last_kw"),

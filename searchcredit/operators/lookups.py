@@ -1,18 +1,18 @@
-"""Size-checked broadcasting of lookup tables."""
+"""Lookup joins that stay cheap whatever the size of the lookup.
+
+Lookups (engine registry, event codes, delivered-file lists) are joined
+without a broadcast hint. Spark broadcasts a side only when its size
+statistics are under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+execution re-plans a shuffle join as a broadcast once the measured size is
+small. Beyond that the join stays a shuffle join, with skew splitting. An
+explicit hint is used only where the size is bounded by construction.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 
-def small_side(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
 
-    The count runs on the (small) lookup only. Beyond the bound the join falls
-    back to a shuffle join, which adaptive execution may still broadcast once
-    it has measured the real size.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` as the lookup side of a join; Spark's size check decides whether to broadcast."""
     return df
