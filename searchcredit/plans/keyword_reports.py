@@ -298,3 +298,43 @@ FILE_REPORT_SQL = pipeline.report_sql().replace(
     "WHERE h.source_file = (SELECT min(file_path) FROM raw_files) AND h.source_file IN "
     "(SELECT file_path FROM raw_files",
 )
+
+
+def file_day_of(source_file: str = SOURCE_FILE):
+    """Column: the date segment (third '/'-separated part) of a delivered file's path."""
+    return F.try_to_date(F.get(F.split(F.col(source_file), "/"), 2))
+
+
+def day_reports(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Per-day keyword totals (each day's files one scope) and the days of the valid files."""
+    from searchcredit.operators.hits import valid_files
+
+    t = HitTables(spark, tables_dir)
+    hits, registry = _inputs(spark, tables_dir)
+    scoped = hits.withColumn("file_day", file_day_of())
+    totals = pipeline.keyword_revenue(scoped, registry, scope=["file_day"])
+    days = valid_files(t.raw_files).select(file_day_of("file_path").alias("file_day"))
+    return totals, days
+
+
+def report_history_upsert(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
+    """Per-day keyword reports merged into a history table, then the table's rows.
+
+    Every day is loaded, then loaded again; the second load replaces the first
+    day by day, so the table holds each day's report once.
+    """
+    from searchcredit.session import new_scratch_path
+    from searchcredit.sources.history import ReportHistory
+
+    history = ReportHistory(spark, history_path or new_scratch_path(spark, "report-history"))
+    totals, days = day_reports(spark, tables_dir)
+    history.merge_days(totals, days)
+    history.merge_days(totals, days)
+    return history.read()
+
+
+REPORT_HISTORY_UPSERT_SQL = pipeline.attribution_sql(scope="TRY_CAST(split_part(h.source_file, '/', 3) AS DATE)") + (
+    "SELECT scope AS file_day, touch_domain AS se_domain, touch_keyword AS se_keyword, "
+    "CAST(sum(revenue) AS DECIMAL(24,6)) AS revenue FROM purchases WHERE attributed "
+    "GROUP BY 1, 2, 3 HAVING sum(revenue) <> 0"
+)
