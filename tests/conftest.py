@@ -74,7 +74,7 @@ def normalize(value):
     if isinstance(value, float):
         if math.isnan(value):
             return ("nan",)
-        return ("float", round(value, 6))
+        return ("float", value)
     if isinstance(value, int):
         return ("num", str(value))
     if isinstance(value, (dt.date, dt.datetime)):
@@ -84,16 +84,38 @@ def normalize(value):
     return value
 
 
+def _coarse(value):
+    """Sort form of a normalized value: floats cut to 3 decimals so near-equal floats sort alike."""
+    if isinstance(value, tuple) and value and value[0] == "float":
+        return ("float", round(value[1], 3))
+    if isinstance(value, tuple):
+        return tuple(_coarse(v) for v in value)
+    return value
+
+
+def _sort_key(row) -> str:
+    return repr(_coarse(row))
+
+
 def rows_of(df) -> list[tuple]:
-    return sorted((tuple(normalize(v) for v in r) for r in df.collect()), key=repr)
+    return sorted((tuple(normalize(v) for v in r) for r in df.collect()), key=_sort_key)
 
 
 def duck_rows(tables_dir: str, sql: str) -> list[tuple]:
     con = duck(tables_dir)
-    return sorted((tuple(normalize(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
+    return sorted((tuple(normalize(v) for v in r) for r in con.execute(sql).fetchall()), key=_sort_key)
+
+
+def _same(a, e) -> bool:
+    """Equal, with floats equal to a relative 1e-9 (sums of doubles depend on summation order)."""
+    if isinstance(a, tuple) and isinstance(e, tuple) and a[:1] == e[:1] == ("float",):
+        return math.isclose(a[1], e[1], rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(e, tuple) and len(a) == len(e):
+        return all(_same(x, y) for x, y in zip(a, e))
+    return a == e
 
 
 def assert_same(actual: list[tuple], expected: list[tuple]):
     assert len(actual) == len(expected), (len(actual), len(expected))
     for a, e in zip(actual, expected):
-        assert a == e, (a, e)
+        assert _same(a, e), (a, e)
