@@ -78,7 +78,7 @@ def touch_order_key(time_col: str, domain_col: str, keyword_col: str) -> Column:
     )
 
 
-def _tagged(value_col: str, time_col: str, domain_col: str, keyword_col: str) -> Column:
+def tagged_touch(value_col: str, time_col: str, domain_col: str, keyword_col: str) -> Column:
     """The hit's own touch value tagged with its order key (null without a value)."""
     v = F.col(value_col)
     return F.when(
@@ -112,8 +112,8 @@ def carry_touches(
         raise ValueError(f"unknown attribution model: {model}")
     visitor = list(visitor)
     hits = df if SEGMENT in df.columns else partition_by_visitor(df, visitor, time_col, seconds)
-    dom = _tagged(domain_col, time_col, domain_col, keyword_col)
-    kw = _tagged(keyword_col, time_col, domain_col, keyword_col)
+    dom = tagged_touch(domain_col, time_col, domain_col, keyword_col)
+    kw = tagged_touch(keyword_col, time_col, domain_col, keyword_col)
 
     hits = hits.withColumn("_dom", dom).withColumn("_kw", kw)
     keys = [*visitor, SEGMENT]
