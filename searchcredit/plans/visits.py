@@ -13,10 +13,11 @@ from searchcredit.functions.commerce import has_event, hit_revenue
 from searchcredit.operators.attribution import SEGMENT, carry_touches, touch_order_key
 from searchcredit.operators.report import drop_unattributed, drop_zero_revenue, revenue_by_keyword
 from searchcredit.operators.timeline import neighbour_values, running_aggregate
-from searchcredit.operators.visits import assign_visits, visit_summary
+from searchcredit.operators.visits import assign_visits, visit_facts, visit_summary
 from searchcredit.plans import pipeline
 from searchcredit.plans.traffic import valid_distinct_hits
 from searchcredit.schema import HIT_COLUMNS
+from searchcredit.session import frozen
 from searchcredit.sources.tables import HitTables
 
 # Exact type of revenue shares: 20 integer digits, 18 decimals.
@@ -28,9 +29,23 @@ def _touched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.with_own_touch(valid_distinct_hits(t), t.engine_registry)
 
 
+def _visit_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timed distinct hits narrowed to what visits need, with a unique row id, frozen once.
+
+    Sessionizing reads its input in several branches (segment summaries and
+    the hits they are joined back to); the narrow checkpoint makes each
+    branch a small scan instead of a re-run of scan and de-duplication.
+    """
+    timed = visit_facts(_touched(spark, tables_dir)).where(F.col("hit_time").isNotNull())
+    narrow = timed.select(
+        "ip", "hit_time", "se_domain", "se_keyword", "is_search", "is_purchase", "purchase_revenue"
+    ).withColumn("_id", F.monotonically_increasing_id())
+    return frozen(narrow)
+
+
 def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per visit (30 idle minutes end a visit) with its length, hits, searches and revenue."""
-    visits = assign_visits(_touched(spark, tables_dir))
+    visits = assign_visits(_visit_inputs(spark, tables_dir), tiebreak=["_id"])
     return visit_summary(visits).select(
         "ip", "start_time", "end_time", "hits", "searches", "purchases", "revenue"
     )
@@ -38,13 +53,13 @@ def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_keyword_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword revenue where a search credits only purchases of the same visit."""
-    visits = assign_visits(_touched(spark, tables_dir)).drop(SEGMENT)
+    visits = assign_visits(_visit_inputs(spark, tables_dir), tiebreak=["_id"]).drop(SEGMENT)
     # Only search touches and purchases can change a purchase's credit.
-    inputs = visits.where(
-        F.col("se_domain").isNotNull() | F.col("se_keyword").isNotNull() | has_event("event_list")
+    inputs = frozen(
+        visits.where(F.col("se_domain").isNotNull() | F.col("se_keyword").isNotNull() | F.col("is_purchase"))
     )
     carried = carry_touches(inputs, visitor=["ip", "visit_start"])
-    purchases = carried.where(has_event("event_list")).withColumn("revenue", hit_revenue("product_list"))
+    purchases = carried.where(F.col("is_purchase")).withColumn("revenue", F.col("purchase_revenue"))
     totals = revenue_by_keyword(drop_unattributed(purchases))
     return drop_zero_revenue(totals).select("se_domain", "se_keyword", "revenue")
 
@@ -78,14 +93,16 @@ def linear_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
             "_rev",
         )
     )
-    timed = events.withColumn("hit_time", F.when(~F.col("_k.t_null"), F.col("_k.t")))
+    # The event table (one row per first touch and per purchase) is read by every
+    # branch of the two running sums below, so it is frozen once.
+    timed = frozen(events.withColumn("hit_time", F.when(~F.col("_k.t_null"), F.col("_k.t"))))
     # Touches sort before purchases of the same order key: a purchase's own touch counts for it.
     order = [F.col("_k").asc(), F.col("_kind").asc(), F.col("se_domain").asc(), F.col("se_keyword").asc()]
     counted = running_aggregate(
         timed, ["ip"], order, F.when(F.col("_kind") == 0, F.lit(1)).otherwise(F.lit(0)).cast("long"), "_n"
     )
     share = F.when((F.col("_kind") == 1) & (F.col("_n") > 0), F.col("_rev").cast(SHARE_TYPE) / F.col("_n"))
-    shared = counted.withColumn("_share", share.cast(SHARE_TYPE))
+    shared = frozen(counted.withColumn("_share", share.cast(SHARE_TYPE)).drop(SEGMENT))
     earlier = running_aggregate(shared, ["ip"], order, F.col("_share"), "_before", inclusive=False)
     totals = shared.groupBy("ip").agg(F.sum("_share").cast(SHARE_TYPE).alias("_total"))
     credits = earlier.where(F.col("_kind") == 0).join(totals, "ip").select(

@@ -56,3 +56,15 @@ def scratch_root(spark: SparkSession) -> str:
 def new_scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing path under the scratch root."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def frozen(df):
+    """``df`` written once as a reliable checkpoint under the shared scratch root.
+
+    Used where several branches of one plan read the same derived table: each
+    branch then reads the checkpoint instead of re-running its lineage (scan,
+    de-duplication, shuffles), and nondeterministic columns such as row ids
+    keep their values. A lost executor cannot lose it, unlike a local one.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
