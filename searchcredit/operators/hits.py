@@ -11,9 +11,6 @@ from searchcredit.functions.clock import hit_time
 from searchcredit.operators.lookups import small_side
 from searchcredit.schema import HIT_COLUMNS, SOURCE_FILE, MissingColumnsError, missing_hit_columns
 
-# Largest number of delivered files whose list is broadcast to the hit scan.
-FILE_LIST_BROADCAST_ROWS = 200_000
-
 
 def validate_hit_schema(df: DataFrame) -> DataFrame:
     """Returns ``df`` unchanged, or raises when a required hit column is absent."""
@@ -43,10 +40,11 @@ def load_hits(hit_log: DataFrame, raw_files: DataFrame) -> DataFrame:
     """Rows of valid files only, with null hit fields as empty text.
 
     Rows whose file is missing from ``raw_files`` or lacks a required column are
-    left out. The file list is broadcast only when it is proven small;
-    otherwise the semi-join shuffles and adaptive execution splits skew.
+    left out. Spark broadcasts the file list when its size statistics
+    are under the broadcast threshold; otherwise the semi-join shuffles and
+    adaptive execution splits skew.
     """
-    files = small_side(valid_files(raw_files), FILE_LIST_BROADCAST_ROWS)
+    files = small_side(valid_files(raw_files))
     kept = hit_log.join(files, hit_log[SOURCE_FILE] == files["file_path"], "left_semi")
     return fill_empty(kept.select(*HIT_COLUMNS, SOURCE_FILE))
 

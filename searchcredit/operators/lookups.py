@@ -13,6 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+def small_side(df: DataFrame) -> DataFrame:
     """``df`` as the lookup side of a join; Spark's size check decides whether to broadcast."""
     return df

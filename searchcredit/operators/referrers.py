@@ -9,9 +9,6 @@ from searchcredit.functions import referrers as R
 from searchcredit.operators.lookups import small_side
 from searchcredit.schema import DEFAULT_ENGINES
 
-# Largest engine registry broadcast to the hit scan.
-REGISTRY_BROADCAST_ROWS = 100_000
-
 
 def default_registry(spark: SparkSession) -> DataFrame:
     """The built-in engine registry as a DataFrame (se_domain, query_param)."""
@@ -31,12 +28,11 @@ def extract_referrer_domains(df: DataFrame) -> DataFrame:
 def classify_search_engines(df: DataFrame, registry: DataFrame) -> DataFrame:
     """Adds ``se_domain`` and ``query_param`` when the base domain is a registered engine.
 
-    A left join against the (broadcast, size-checked) registry: sub-domains fold
+    A left join against the registry (broadcast when Spark's size statistics allow): sub-domains fold
     into their engine, country domains and unknown engines give nulls.
     """
     reg = small_side(
         registry.select(F.col("se_domain").alias("_engine"), F.col("query_param").alias("_param")),
-        REGISTRY_BROADCAST_ROWS,
     )
     with_domain = df.withColumn("_base", R.base_domain("referrer"))
     joined = with_domain.join(reg, with_domain["_base"] == reg["_engine"], "left")

@@ -19,7 +19,6 @@ from searchcredit.schema import CART_ADD_EVENT, PURCHASE_EVENT
 from searchcredit.schema import HIT_COLUMNS as _COLS
 from searchcredit.sources.tables import HitTables
 
-LOOKUP_BROADCAST_ROWS = 100_000
 # Relative standard deviation asked of distinct-count sketches: errors stay well inside 5%.
 SKETCH_RSD = 0.01
 
@@ -39,7 +38,7 @@ def _time():
 
 
 def _codes(t: HitTables) -> DataFrame:
-    return small_side(t.event_codes.select("code", "event_name"), LOOKUP_BROADCAST_ROWS)
+    return small_side(t.event_codes.select("code", "event_name"))
 
 
 def event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +146,7 @@ def referrer_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("hits"),
         F.count_distinct("ip").alias("visitors"),
     )
-    engines = small_side(t.engine_registry.select(F.col("se_domain").alias("base_domain")), LOOKUP_BROADCAST_ROWS)
+    engines = small_side(t.engine_registry.select(F.col("se_domain").alias("base_domain")))
     flagged = counted.join(engines.withColumn("registered", F.lit(True)), "base_domain", "left")
     return flagged.select("base_domain", "hits", "visitors", F.coalesce("registered", F.lit(False)).alias("registered"))
 
