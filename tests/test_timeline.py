@@ -88,3 +88,22 @@ def test_history_reload_replaces_only_that_day(spark):
     history.merge_days(empty, spark.createDataFrame([(d2,)], "file_day date"))
     rows = sorted((r["file_day"], r["se_domain"]) for r in history.read().collect())
     assert rows == [(d1, "google.com")]
+
+
+def test_history_loads_in_any_order_equal_one_load(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from searchcredit.plans.keyword_reports import day_reports
+
+    totals, days = day_reports(spark, small_dir)
+    once = ReportHistory(spark, new_scratch_path(spark, "history-once"))
+    once.merge_days(totals, days)
+    split = sorted(r["file_day"] for r in days.distinct().collect())[len(days.distinct().collect()) // 2]
+    staged = ReportHistory(spark, new_scratch_path(spark, "history-staged"))
+    # Later days first, then every day again: the reload replaces, nothing doubles.
+    staged.merge_days(totals.where(F.col("file_day") >= split), days.where(F.col("file_day") >= split))
+    staged.merge_days(totals, days)
+    def rows(history):
+        return sorted(tuple(r) for r in history.read().collect())
+
+    assert rows(staged) == rows(once)
