@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchcredit.llm.storage import stored
@@ -95,17 +95,49 @@ def band_keys(signatures: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return mix(keys + np.arange(1, bands + 1, dtype=np.uint64) * _STEP).view(np.int64)
 
 
+def sketches(signatures: np.ndarray) -> np.ndarray:
+    """Four bits of each register, sixteen registers to a number."""
+    padded = np.zeros((signatures.shape[0], -(-signatures.shape[1] // 16) * 16), np.uint64)
+    padded[:, : signatures.shape[1]] = (signatures >> np.uint64(20)) & np.uint64(15)
+    shifts = np.arange(0, 64, 4, dtype=np.uint64)
+    return (padded.reshape(signatures.shape[0], -1, 16) << shifts).sum(axis=2, dtype=np.uint64).view(np.int64)
+
+
+def _may_be_near(registers: int, similarity: float) -> Column:
+    """Whether the sketches ``a.sketch`` and ``b.sketch`` differ in no more registers than near duplicates do.
+
+    The limit lies four standard deviations above the expected number, so about
+    one pair in 30,000 at the very threshold is lost, as with the bands.
+    """
+    chance = (1 - similarity) * 15 / 16
+    limit = registers * chance + 4 * (registers * chance * (1 - chance)) ** 0.5
+    differing = F.lit(0)
+    for i in range(-(-registers // 16)):
+        x = F.get("a.sketch", F.lit(i)).bitwiseXOR(F.get("b.sketch", F.lit(i)))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        differing += F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    return differing <= limit
+
+
+def _list_of(values: np.ndarray, filled: np.ndarray) -> pa.Array:
+    """Rows of ``values`` as lists, empty where ``filled`` is false."""
+    ends = np.concatenate(([0], np.cumsum(filled * values.shape[1]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values[filled].ravel()))
+
+
 def _with_bands(bands: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 texts, hashes, counts = shingles(part.column("text"))
-                keys = band_keys(bag_signatures(texts, hashes, counts, part.num_rows, bands * rows), bands, rows)
+                signatures = bag_signatures(texts, hashes, counts, part.num_rows, bands * rows)
                 filled = np.zeros(part.num_rows, bool)
                 filled[texts] = True
-                ends = np.concatenate(([0], np.cumsum(filled * bands))).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].ravel()))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("digest"), lists], ["doc_id", "digest", "bands"])
+                lists = [_list_of(band_keys(signatures, bands, rows), filled), _list_of(sketches(signatures), filled)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("digest"), *lists], ["doc_id", "digest", "bands", "sketch"]
+                )
 
     return run
 
@@ -166,7 +198,8 @@ def near_duplicate_classes(
     keyed = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), text, F.unhex(F.md5(text.cast("binary"))).alias("digest")
     )
-    signed = stored(keyed.mapInArrow(_with_bands(bands, rows), "doc_id long, digest binary, bands array<long>"), "signatures")
+    columns = "doc_id long, digest binary, bands array<long>, sketch array<long>"
+    signed = stored(keyed.mapInArrow(_with_bands(bands, rows), columns), "signatures")
     first = signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("text_id"))
     first = stored(first, "distinct-texts")
 
@@ -200,10 +233,16 @@ def near_duplicate_classes(
     )
     mixed = open_members.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
     mixed = mixed.where("low < high").select("band")
-    open_members = stored(open_members.join(mixed, "band"), "open-bands")
-    left, right = open_members.alias("a"), open_members.alias("b")
+    described = alone.select("doc_id", "bands", "sketch").dropDuplicates(["doc_id"])
+    open_members = stored(open_members.join(mixed, "band").join(described, "doc_id"), "open-bands")
+    # Few bytes but many comparisons: without a fixed number, small partitions would be merged into one task.
+    open_members = open_members.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "band")
+    left, right = open_members.alias("a"), open_members.alias("b").hint("merge")
+    # A pair that shares several bands is made in the first of them only.
+    first_shared = F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band")
+    apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.class_id") < F.col("b.class_id"))
     rest = (
-        left.join(right, (F.col("a.band") == F.col("b.band")) & (F.col("a.class_id") < F.col("b.class_id")))
+        left.join(right, apart & _may_be_near(bands * rows, similarity) & first_shared)
         .select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst"))
         .distinct()
         .join(tested, ["src", "dst"], "left_anti")
