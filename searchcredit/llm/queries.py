@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchcredit.llm import benchmark_leaks as leaks
-from searchcredit.llm import mixing, near_duplicates, quality, sharding
+from searchcredit.llm import licenses, mixing, near_duplicates, quality, sharding, tokens, warc
+from searchcredit.session import new_scratch_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,3 +51,26 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near duplicates of each document."""
     return near_duplicates.near_duplicate_classes(_table(spark, tables_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None = None, limit: int = 2048) -> DataFrame:
+    """Tokens of each document, and whether they exceed ``limit``; the vocabulary lies in $TOKENIZER_DIR by default."""
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = tokens.with_token_counts(_table(spark, tables_dir, "documents"), vocabulary)
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all pages as web archives and tells what the archives hold."""
+    path = new_scratch_path(spark, "archives")
+    warc.write_warc(warc.with_revisits(_table(spark, tables_dir, "pages")), path)
+    held = warc.archived_payloads(warc.read_warc(spark, path))
+    page = lambda column: F.regexp_extract(column, r"page:(-?\d+)", 1).try_cast("long")
+    return held.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices of each document."""
+    return licenses.license_scan(_table(spark, tables_dir, "documents"))
