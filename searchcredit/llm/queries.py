@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchcredit.llm import benchmark_leaks as leaks
-from searchcredit.llm import licenses, mixing, near_duplicates, quality, repeated_passages, sharding, tokens, warc
+from searchcredit.llm import licenses, mixing, near_duplicates, quality, repeated_passages, repeated_substrings, sharding, tokens, warc
 from searchcredit.session import new_scratch_path
 
 
@@ -79,3 +79,8 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document that are left once passages of earlier documents are removed."""
     return repeated_passages.without_repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document that are left once strings that occurred earlier are removed."""
+    return repeated_substrings.without_repeated_substrings(_table(spark, tables_dir, "documents"))
