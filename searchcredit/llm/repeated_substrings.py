@@ -4,12 +4,13 @@ Every window of the wanted length goes to a bucket by the smallest hash of the
 short strings within it, so equal windows meet in one bucket. Only stretches
 whose smallest hash occurs again anywhere are sent. Each group of texts is a
 shard of its bucket. The suffixes of all shards start out shard after shard,
-and each round refines this interleave: suffixes are dealt out by the two bytes
+and each round refines this interleave: suffixes are dealt out by the few bytes
 that precede them (their Burrows-Wheeler symbols) and otherwise keep their
 order, as in Holt and McMillan, "Merging of multi-string BWTs with
-applications" (Bioinformatics 2014). After n rounds, suffixes with a common
-prefix of 2n bytes form an interval, and no suffixes are compared. All windows
-of an interval but the earliest are repeats.
+applications" (Bioinformatics 2014). Each round makes
+the prefix by which suffixes are in order longer, without sorting them anew, and
+those with the whole prefix in common end up next to each other. All
+windows of such an interval but the earliest are repeats.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from searchcredit.llm.exchange import (
 from searchcredit.llm.words import prefix_hash, span_hash, utf8
 
 REPEAT_BYTES = 100
-SEED_BYTES = 16
+SEED_BYTES = 40
 
 # Bits that hold a place in a group of texts beside the upper bits of a hash.
 _PLACE_BITS = 24
@@ -115,52 +116,63 @@ def _repeating(size: int, seed: int, buckets: int):
         known = [np.frombuffer(p[2], np.uint32).astype(np.uint64) | np.uint64(p[0] << 32) for p in told]
         wanted = np.isin(keys, np.concatenate(known)) if known else np.zeros(keys.size, bool)
         _, inverse, times = np.unique(keys, return_inverse=True, return_counts=True)
-        wanted |= (times[inverse] > 1) | found.hold_seed_twice()
+        twice = found.hold_seed_twice()
+        wanted |= (times[inverse] > 1) | twice
         chosen = np.flatnonzero(wanted & found.first_copies())
         chosen = chosen[np.argsort(keys[chosen] >> np.uint64(32), kind="stable")]
         data = found.data
         for bucket, part in by_bucket(keys[chosen] >> np.uint64(32)):
             at = chosen[part]
             start, count = found.start[at], found.count[at]
-            place = planes(np.concatenate((found.ids[found.text[at]], start)))
+            place = planes(np.concatenate((found.ids[found.text[at]], start, found.seed[at].view(np.int64))))
             texts = b"".join(data[s : s + n + size - 1].tobytes() for s, n in zip(start.tolist(), count.tolist()))
-            yield bucket, own, place, planes(count), texts
+            yield bucket, own, place, planes(2 * count + twice[at]), texts
 
     return question
 
 
+def _symbols(data: np.ndarray) -> tuple[int, np.ndarray]:
+    """For each position the rank of the bytes that start there, and their number: four, or two if ranks need over 16 bits."""
+    ring = np.append(data, data[:4]).astype(np.uint32)
+    fours = ring[:-4] << 24 | ring[1:-3] << 16 | ring[2:-2] << 8 | ring[3:-1]
+    known = np.unique(fours)
+    if known.size <= 1 << 16:
+        return 4, np.searchsorted(known, fours).astype(np.uint16)
+    return 2, (fours >> 16).astype(np.uint16)
+
+
 def common_prefix_intervals(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """All suffix positions ordered by their first ``length`` bytes, and the number of each one's interval.
 
     ``data`` is taken as a ring, so callers leave out positions near its end.
     """
     total = data.size
-    ring = np.append(data, data[:1]).astype(np.uint16)
-    pairs = ring[:-1] << np.uint16(8) | ring[1:]
-    order, interval = np.arange(total, dtype=np.int32), np.zeros(total, np.int32)
-    for step, symbols in [(2, pairs)] * (length // 2) + [(1, data)] * (length % 2):
-        order = order - np.int32(step)
+    if total < length:
+        return np.arange(total), np.arange(total)
+    width, symbols = _symbols(data)
+    order = np.arange(total, dtype=np.int32)
+    for step, preceding in [(1, data)] * (length % width) + [(width, symbols)] * (length // width):
+        order -= np.int32(step)
         order[order < 0] += total
-        symbol = symbols[order]
-        dealt = np.argsort(symbol, kind="stable")
-        order, symbol, interval = order[dealt], symbol[dealt], interval[dealt]
-        splits = np.zeros(total, np.int32)
-        splits[1:] = (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.cumsum(splits, dtype=np.int32)
-    return order, interval
+        order = order[np.argsort(preceding[order], kind="stable")]
+    # Neighbours in this order belong together if they have the whole prefix in common.
+    prefix = prefix_hash(np.append(data, data[:length]))
+    common = span_hash(prefix, slice(0, total), slice(length, length + total))[order]
+    return order, np.cumsum(np.append(False, common[1:] != common[:-1]))
 
 
 def _repeats(size: int):
     def reply(packets: list[Packet]) -> Iterator[Packet]:
-        places = [from_planes(p[2]).reshape(2, -1) for p in packets]
-        ids, start = np.concatenate(places, axis=1)
+        places = [from_planes(p[2]).reshape(3, -1) for p in packets]
+        ids, start, seeds = np.concatenate(places, axis=1)
         count = np.concatenate([from_planes(p[3]) for p in packets])
+        count, twice = count >> 1, count & 1 > 0
         sender = np.repeat(np.arange(len(packets)), [p.shape[1] for p in places])
         group = np.array([p[1] for p in packets])[sender]
         data = np.frombuffer(b"".join(p[4] for p in packets), np.uint8)
         ends = np.cumsum(count + size - 1)
         begins = ends - count - size + 1
-        # Equal stretches of several groups enter the order once; all but the earliest are repeats as a whole.
+        # Equal stretches of several shards are merged into one; all but the earliest are repeats as a whole.
         prefix = prefix_hash(data)
         hashes = span_hash(prefix, begins, ends) + count.astype(np.uint64)
         order = np.lexsort((start, group, ids, hashes))
@@ -168,14 +180,18 @@ def _repeats(size: int):
         first[order[run_heads(hashes[order])]] = True
         late = np.repeat(~first, count)  # one entry for each window
         window = np.arange(late.size) - np.repeat(np.cumsum(count) - count, count)
-        own = np.flatnonzero(first)
+        # Equal windows have equal seeds, so a text whose seed no other text here holds can only repeat within itself.
+        _, inverse, times = np.unique(seeds[first], return_inverse=True, return_counts=True)
+        ordered = first.copy()
+        ordered[first] = (times[inverse] > 1) | twice[first]
+        own = np.flatnonzero(ordered)
         lengths = count[own] + size - 1
-        kept = np.repeat(first, count + size - 1)
+        kept = np.repeat(ordered, count + size - 1)
         rank, interval = common_prefix_intervals(data[kept], size)
         of = np.empty(rank.size, np.int32)
         of[rank] = interval
         shift = np.repeat(np.cumsum(lengths) - lengths, count[own])
-        at = np.flatnonzero(~late)
+        at = np.flatnonzero(np.repeat(ordered, count))
         of = of[shift + window[at]]
         stretch = np.repeat(own, count[own])
         order = np.lexsort((start[stretch] + window[at], group[stretch], ids[stretch], of))

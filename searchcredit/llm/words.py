@@ -44,7 +44,7 @@ def powers(base: int, count: int) -> np.ndarray:
         known = np.full(max(count, SLICE_BYTES + 1), base, np.uint64)
         known[0] = 1
         np.multiply.accumulate(known, out=known)
-        if count <= 2 * SLICE_BYTES:
+        if count <= 4 * SLICE_BYTES:
             _powers[base] = known
     return known[:count]
 
