@@ -47,18 +47,25 @@ class PairMerger:
         self.keys, self.ranks = keys[order], order
         self.merged = np.array([self.vocabulary[a + b] for a, b in pairs], np.int64)
         self.counts: dict[str, int] = {}
+        # Where spaces only separate pre-tokens, counts can be remembered for whole words.
+        self.by_word = self._split("a b") == self._split("a") + self._split("b")
+
+    def _split(self, text: str) -> list[str]:
+        return [piece for piece, _ in self.splitter.pre_tokenize_str(text)]
 
     def pieces(self, text: str) -> tuple[list[str], int]:
-        """Pre-tokens of a text, and how many added tokens stand between them."""
+        """Words or pre-tokens of a text, and how many added tokens stand between them."""
         parts = self.added.split(text) if self.added else [text]
         found: list[str] = []
         for part in parts:
             if part:
                 part = self.normalizer.normalize_str(part) if self.normalizer else part
-                found += [piece for piece, _ in self.splitter.pre_tokenize_str(part)]
+                found += part.split(" ") if self.by_word else self._split(part)
         return found, len(parts) - 1
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
+        parts = [self._split(w) if self.by_word else [w] for w in words]
+        pieces = [p for own in parts for p in own]
         known, suffix = self.vocabulary, self.suffix
         symbols = [[known[c] for c in p[:-1] if c in known] + [known[p[-1] + suffix]] for p in pieces]
         owner = np.repeat(np.arange(len(pieces)), [len(s) for s in symbols])
@@ -82,7 +89,8 @@ class PairMerger:
             symbol[chosen] = self.merged[rank[chosen]]
             stays = ~np.append(False, chosen[:-1]) & ~np.repeat(done, lengths)
             symbol, owner = symbol[stays], owner[stays]
-        self.counts.update(zip(pieces, totals.tolist()))
+        whole = np.append(0, np.cumsum(totals))[np.append(0, np.cumsum([len(own) for own in parts])).astype(int)]
+        self.counts.update(zip(words, np.diff(whole).tolist()))
 
     def count(self, texts: list[str | None]) -> list[int]:
         if len(self.counts) > REMEMBERED:
