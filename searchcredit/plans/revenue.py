@@ -231,15 +231,13 @@ def top_products_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.explode(product_pieces("product_list")).alias("_p"),
     )
     per_product = pieces.groupBy(
-        "se_domain", "se_keyword", piece_field("_p", 0).alias("category"), piece_field("_p", 1).alias("product")
-    ).agg(F.sum(piece_amount("_p")).cast(MONEY_TYPE).alias("revenue"), F.count(F.lit(1)).alias("pieces"))
-    order = [
-        F.col("revenue").desc(),
-        F.col("category").asc_nulls_last(),
-        F.col("product").asc_nulls_last(),
-    ]
+        "se_domain", "se_keyword", piece_field("_p", 1).alias("product")
+    ).agg(F.sum(piece_amount("_p")).cast(MONEY_TYPE).alias("revenue"), F.count(F.lit(1)).alias("units"))
+    # Entries without a second field name no product.
+    per_product = per_product.where(F.col("product").isNotNull())
+    order = [F.col("revenue").desc(), F.col("product").asc()]
     top = top_n_per_group(per_product, ["se_domain", "se_keyword"], order, 5)
-    return top.select("se_domain", "se_keyword", "rank", "category", "product", "revenue", "pieces")
+    return top.select("se_domain", "se_keyword", "rank", "product", "revenue", "units")
 
 
 def top_keywords_per_engine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,7 +246,7 @@ def top_keywords_per_engine(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = pipeline.keyword_revenue(load_hits(t.hit_log, t.raw_files), t.engine_registry)
     order = [F.col("revenue").desc(), F.col("se_keyword").asc()]
     top = top_n_per_group(totals, ["se_domain"], order, 10)
-    return top.select("se_domain", "rank", "se_keyword", "revenue", "purchases")
+    return top.select("se_domain", "rank", "se_keyword", "revenue")
 
 
 def unattributed_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,18 +254,19 @@ def unattributed_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = HitTables(spark, tables_dir)
     purchases = pipeline.attributed_purchases(load_hits(t.hit_log, t.raw_files), t.engine_registry)
     missing = (
-        F.when(F.col("touch_domain").isNull() & F.col("touch_keyword").isNull(), F.lit("domain and keyword"))
-        .when(F.col("touch_domain").isNull(), F.lit("domain"))
-        .otherwise(F.lit("keyword"))
+        F.when(F.col("touch_domain").isNull() & F.col("touch_keyword").isNull(), F.lit("no_touch"))
+        .when(F.col("touch_domain").isNull(), F.lit("no_domain"))
+        .otherwise(F.lit("no_keyword"))
     )
-    return purchases.where(~F.col("attributed")).groupBy(missing.alias("missing")).agg(
+    return purchases.where(~F.col("attributed")).groupBy(missing.alias("reason")).agg(
         F.count(F.lit(1)).alias("purchases"),
         F.sum("revenue").cast(MONEY_TYPE).alias("revenue"),
+        F.count_distinct("ip").alias("visitors"),
     )
 
 
 def visitor_lifetime_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per visitor: purchase revenue and count, first and last activity, first search keyword."""
+    """Per visitor: purchase revenue and count, first and last activity, and the first complete search."""
     from searchcredit.functions.commerce import has_event, hit_revenue
     from searchcredit.operators.attribution import touch_order_key
 
@@ -275,17 +274,19 @@ def visitor_lifetime_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     touched = pipeline.with_own_touch(valid_distinct_hits(t), t.engine_registry)
     purchase = has_event("event_list")
     keyed = F.when(
-        F.col("se_keyword").isNotNull(),
-        F.struct(touch_order_key("hit_time", "se_domain", "se_keyword").alias("o"), F.col("se_keyword").alias("v")),
+        F.col("se_domain").isNotNull() & F.col("se_keyword").isNotNull(),
+        F.struct(touch_order_key("hit_time", "se_domain", "se_keyword").alias("o"), "se_domain", "se_keyword"),
     )
     return touched.groupBy("ip").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_if(purchase).alias("purchases"),
         F.coalesce(F.sum(F.when(purchase, hit_revenue("product_list"))), F.lit(0).cast(MONEY_TYPE))
         .cast(MONEY_TYPE)
         .alias("revenue"),
-        F.count_if(purchase).alias("purchases"),
-        F.min("hit_time").alias("first_seen"),
-        F.max("hit_time").alias("last_seen"),
-        F.min(keyed)["v"].alias("first_keyword"),
+        F.min("hit_time").alias("first_time"),
+        F.max("hit_time").alias("last_time"),
+        F.min(keyed)["se_domain"].alias("first_domain"),
+        F.min(keyed)["se_keyword"].alias("first_keyword"),
     )
 
 
@@ -392,31 +393,32 @@ KEYWORD_CONVERSION_SQL = _ATTR + (
 TOP_PRODUCTS_PER_KEYWORD_SQL = _ATTR + (
     ", x AS (SELECT touch_domain AS se_domain, touch_keyword AS se_keyword, "
     "unnest(string_split(product_list, ',')) AS piece FROM purchases WHERE attributed AND product_list <> ''), "
-    "g AS (SELECT se_domain, se_keyword, string_split(piece, ';')[1] AS category, "
+    "g AS (SELECT se_domain, se_keyword, "
     f"string_split(piece, ';')[2] AS product, CAST(sum({_PIECE_REVENUE}) AS DECIMAL(24,6)) AS revenue, "
-    "count(*) AS pieces FROM x GROUP BY 1, 2, 3, 4), "
+    "count(*) AS units FROM x GROUP BY 1, 2, 3), "
     "r AS (SELECT *, row_number() OVER (PARTITION BY se_domain, se_keyword ORDER BY revenue DESC, "
-    "category ASC NULLS LAST, product ASC NULLS LAST) AS rank FROM g) "
-    "SELECT se_domain, se_keyword, rank, category, product, revenue, pieces FROM r WHERE rank <= 5"
+    "product) AS rank FROM g WHERE product IS NOT NULL) "
+    "SELECT se_domain, se_keyword, rank, product, revenue, units FROM r WHERE rank <= 5"
 )
 TOP_KEYWORDS_PER_ENGINE_SQL = _ATTR + (
     ", g AS (SELECT touch_domain AS se_domain, touch_keyword AS se_keyword, "
-    "CAST(sum(revenue) AS DECIMAL(24,6)) AS revenue, count(*) AS purchases FROM purchases WHERE attributed "
+    "CAST(sum(revenue) AS DECIMAL(24,6)) AS revenue FROM purchases WHERE attributed "
     "GROUP BY 1, 2 HAVING sum(revenue) <> 0), "
     "r AS (SELECT *, row_number() OVER (PARTITION BY se_domain ORDER BY revenue DESC, se_keyword) AS rank FROM g) "
-    "SELECT se_domain, rank, se_keyword, revenue, purchases FROM r WHERE rank <= 10"
+    "SELECT se_domain, rank, se_keyword, revenue FROM r WHERE rank <= 10"
 )
 UNATTRIBUTED_PURCHASES_SQL = _ATTR + (
-    "SELECT CASE WHEN touch_domain IS NULL AND touch_keyword IS NULL THEN 'domain and keyword' "
-    "WHEN touch_domain IS NULL THEN 'domain' ELSE 'keyword' END AS missing, count(*) AS purchases, "
-    "CAST(sum(revenue) AS DECIMAL(24,6)) AS revenue FROM purchases WHERE NOT attributed GROUP BY 1"
+    "SELECT CASE WHEN touch_domain IS NULL AND touch_keyword IS NULL THEN 'no_touch' "
+    "WHEN touch_domain IS NULL THEN 'no_domain' ELSE 'no_keyword' END AS reason, count(*) AS purchases, "
+    "CAST(sum(revenue) AS DECIMAL(24,6)) AS revenue, count(DISTINCT ip) AS visitors FROM purchases WHERE NOT attributed GROUP BY 1"
 )
 VISITOR_LIFETIME_REVENUE_SQL = _ATTR + (
-    "SELECT ip, CAST(coalesce(sum(CASE WHEN list_contains(string_split(event_list, ','), '1') THEN "
+    "SELECT ip, count(*) AS hits, count(*) FILTER (WHERE list_contains(string_split(event_list, ','), '1')) AS purchases, "
+    "CAST(coalesce(sum(CASE WHEN list_contains(string_split(event_list, ','), '1') THEN "
     + pipeline.sql_revenue("product_list") + " END), 0) AS DECIMAL(24,6)) AS revenue, "
-    "count(*) FILTER (WHERE list_contains(string_split(event_list, ','), '1')) AS purchases, "
-    "min(hit_time) AS first_seen, max(hit_time) AS last_seen, "
-    f"first(se_keyword ORDER BY {_ORDER}) FILTER (WHERE se_keyword IS NOT NULL) AS first_keyword "
+    "min(hit_time) AS first_time, max(hit_time) AS last_time, "
+    f"first(se_domain ORDER BY {_ORDER}) FILTER (WHERE se_domain IS NOT NULL AND se_keyword IS NOT NULL) AS first_domain, "
+    f"first(se_keyword ORDER BY {_ORDER}) FILTER (WHERE se_domain IS NOT NULL AND se_keyword IS NOT NULL) AS first_keyword "
     "FROM touched GROUP BY ip"
 )
 VISITOR_SEARCH_PATHS_SQL = _ATTR + (

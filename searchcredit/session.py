@@ -1,8 +1,8 @@
 """Spark session settings and the shared scratch folder.
 
 Jobs cut lineage and stage intermediate tables under the folder the cluster
-names in ``spark.checkpoint.dir``. Only when that is unset (a local run or a
-test) does :func:`scratch_root` make a private folder of its own.
+names in ``spark.checkpoint.dir``. Where that is unset, :func:`scratch_root` makes a
+private folder for a local run and fails on a cluster.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def build_session(
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set to a private local folder only when unset."""
+    """The shared checkpoint folder, a private folder for local runs without one."""
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -48,6 +48,8 @@ def scratch_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="searchcredit-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")

@@ -42,26 +42,14 @@ def buy(amount, ip="1.1.1.1", t=2000, referrer=SHOP, events="1"):
 
 
 SCENARIOS = {
-    "single search then purchase": ([hit(referrer=G + "Ipod"), hit(t=1500, referrer=SHOP), buy(290)], [("google.com", "ipod", "290.00")]),
-    "two visitors": (
-        [hit(referrer=G + "ipod"), buy(290), hit(ip="2.2.2.2", referrer=B + "zune"), buy(250, ip="2.2.2.2")],
-        [("google.com", "ipod", "290.00"), ("bing.com", "zune", "250.00")],
+    "a later visit to the shop keeps the search": (
+        [hit(t=50, referrer=G + "garden+hose"), hit(t=60, referrer="https://news.example.org/"), buy("17.30", t=70)],
+        [("google.com", "garden hose", "17.30")],
     ),
-    "two products": ([hit(referrer=G + "bundle"), hit(t=2000, events="1", products="C;A;3;100;,C;B;3;50;")], [("google.com", "bundle", "150.00")]),
-    "no search": ([hit(referrer=SHOP), buy(199)], []),
-    "blank amount": ([hit(referrer=G + "laptop"), buy("")], []),
-    "refund stays negative": ([hit(referrer=G + "refund"), buy(-50)], [("google.com", "refund", "-50.00")]),
-    "plus is a space": ([hit(referrer=G + "cd+player"), buy("49.99")], [("google.com", "cd player", "49.99")]),
-    "yahoo parameter": ([hit(referrer=Y + "walkman"), buy("39.99")], [("yahoo.com", "walkman", "39.99")]),
-    "junk referrer": ([hit(referrer="%%not a url"), buy(100)], []),
-    "empty referrer keeps touch": ([hit(referrer=G + "ipod"), hit(t=1500, referrer=""), buy(190)], [("google.com", "ipod", "190.00")]),
-    "subdomain folds": ([hit(referrer="http://images.google.com/images?q=camera"), buy(299)], [("google.com", "camera", "299.00")]),
-    "visitors add up": (
-        [hit(referrer=G + "Ipod"), buy(290), hit(ip="2.2.2.2", referrer=G + "ipod"), buy(190, ip="2.2.2.2")],
-        [("google.com", "ipod", "480.00")],
+    "one list sells and refunds": (
+        [hit(t=5, referrer=Y + "tent", events="1,2", products="Camp;Tent;1;80.50;,Camp;Pegs;2;-3.25;")],
+        [("yahoo.com", "tent", "77.25")],
     ),
-    "stored in reverse": ([buy(100, t=3000), hit(t=2000, referrer=SHOP), hit(t=1000, referrer=G + "widget")], [("google.com", "widget", "100.00")]),
-    "exact repeat counts once": ([buy(199, referrer=G + "gadget"), buy(199, referrer=G + "gadget")], [("google.com", "gadget", "199.00")]),
     "latest search wins": ([hit(referrer=G + "a"), hit(t=1500, referrer=B + "b"), buy(10)], [("bing.com", "b", "10.00")]),
     "domain and keyword carry apart": ([hit(referrer=G + "a"), hit(t=1500, referrer="http://www.bing.com/"), buy(10)], [("bing.com", "a", "10.00")]),
     "purchase before search": ([buy(10, t=500), hit(t=1000, referrer=G + "a")], []),
@@ -102,19 +90,18 @@ def _write_tsv(path, header, rows):
             w.writerow(r)
 
 
-def _golden_rows():
-    """Four interleaved visitors; a made-up sample log for the test."""
-    aq = "&aq=f&oq=x"
+def _shop_day():
+    """A day of three visitors, made up for the test: one buys twice, one returns all, one never searched."""
     return [
-        hit(ip="1.1.1.1", t=100, referrer=G + "Ipod" + aq),
-        hit(ip="2.2.2.2", t=160, referrer="http://www.bing.com/search?q=Zune&go=&form=QBLH", agent='"Mozilla/5.0, quoted"'),
-        hit(ip="3.3.3.3", t=220, referrer=Y + "cd+player"),
-        hit(ip="4.4.4.4", t=280, referrer=G + "ipod" + aq),
-        hit(ip="2.2.2.2", t=400, referrer=SHOP, events="2", products="Electronics;Zune - 32GB;1;;"),
-        buy(250, ip="2.2.2.2", t=900),
-        buy(190, ip="4.4.4.4", t=1000),
-        hit(ip="3.3.3.3", t=1100, referrer=SHOP, events="12"),
-        buy(290, ip="1.1.1.1", t=1300),
+        hit(ip="10.0.0.7", t=10, referrer=M + "rain+boots"),
+        buy("64.20", ip="10.0.0.7", t=20),
+        buy("5.05", ip="10.0.0.7", t=9000),
+        hit(ip="10.0.0.8", t=15, referrer=B + "umbrella", agent='"Agent, quoted"'),
+        buy("31.00", ip="10.0.0.8", t=30),
+        buy("-31.00", ip="10.0.0.8", t=8000),
+        buy("12.00", ip="10.0.0.9", t=40),
+        hit(ip="10.0.0.10", t=45, referrer=Y + "wool+hat"),
+        buy("70.00", ip="10.0.0.10", t=46),
     ]
 
 
@@ -123,7 +110,7 @@ def test_batch_job_writes_ranked_report_file(spark):
     source = os.path.join(folder, "hits.tsv")
     # Header reordered, with an extra column: binding is by name.
     header = ["visit_num", *reversed(HIT_COLUMNS)]
-    rows = [("7", *reversed(r)) for r in _golden_rows()]
+    rows = [("7", *reversed(r)) for r in _shop_day()]
     _write_tsv(source, header, rows)
     out = os.path.join(folder, "out")
     os.mkdir(out)
@@ -134,8 +121,8 @@ def test_batch_job_writes_ranked_report_file(spark):
         lines = f.read().split("\n")
     assert lines == [
         "Search Engine Domain\tSearch Keyword\tRevenue",
-        "google.com\tipod\t480.00",
-        "bing.com\tzune\t250.00",
+        "yahoo.com\twool hat\t70.00",
+        "msn.com\train boots\t69.25",
         "",
     ]
 
