@@ -16,8 +16,10 @@ from searchcredit.llm.storage import stored
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leaves out documents that the quality rules reject."""
-    good = quality.quality_verdicts(docs).where("kept").select("row.doc_id")
-    return matched(numbered_copies(docs, ["doc_id"]), numbered_copies(good, ["doc_id"]), ["doc_id"])
+    keys = ["doc_id", "_text_hash"]
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    good = quality.quality_verdicts(hashed).where("kept").select(*(f"row.{k}" for k in keys))
+    return matched(numbered_copies(hashed, keys), numbered_copies(good, keys), keys).drop("_text_hash")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

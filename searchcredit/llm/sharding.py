@@ -149,11 +149,12 @@ def balanced_shards(keyed: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 def sharded(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``docs`` with ``shard`` and ``slot``, for writing with ``partitionBy("shard")``."""
-    keyed = text_keys(docs)
+    # Own column names may clash with those made here: the rows travel in a struct.
+    keyed = text_keys(docs.select(F.struct("*").alias("_row"), "doc_id", "text")).drop("text")
     places = balanced_shards(stored(keyed.select(*_KEY), "text-keys"), shards)
     placed = matched(
         numbered_copies(keyed, _KEY), numbered_copies(places, _KEY).withColumnsRenamed({"shard": "_shard", "slot": "_slot"}), _KEY
     )
     return placed.select(
-        *(f"`{c}`" for c in docs.columns if c not in ("shard", "slot")), F.col("_shard").alias("shard"), F.col("_slot").alias("slot")
+        *(F.col("_row")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")), F.col("_shard").alias("shard"), F.col("_slot").alias("slot")
     )
