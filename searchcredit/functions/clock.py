@@ -45,9 +45,8 @@ def iso_week_start(seconds) -> Column:
 def date_time_seconds(date_time) -> Column:
     """Epoch seconds of a 'yyyy-MM-dd HH:mm:ss' text read as UTC; null when malformed."""
     text = _col(date_time)
-    stamp = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
-    wall = F.to_timestamp_ntz(stamp.cast("string"))
-    valid = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$") & stamp.isNotNull()
+    wall = text.try_cast("timestamp_ntz")
+    valid = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$") & wall.isNotNull()
     seconds = (
         F.unix_date(F.to_date(wall)).cast("long") * SECONDS_PER_DAY
         + F.hour(wall) * 3600

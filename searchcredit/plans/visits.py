@@ -109,7 +109,8 @@ def linear_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
         "se_domain", "se_keyword", (F.coalesce("_total", F.lit(0)) - F.col("_before")).alias("_credit")
     )
     pairs = credits.groupBy("se_domain", "se_keyword").agg(F.sum("_credit").alias("_sum"))
-    return pairs.where(F.col("_sum") != 0).select(
+    # Shares such as thirds leave a trace of rounding where credits and refunds cancel out.
+    return pairs.where(F.abs("_sum") > 1e-9).select(
         "se_domain", "se_keyword", F.col("_sum").cast("double").alias("revenue")
     )
 
