@@ -24,7 +24,12 @@ def parse_args(argv=None) -> argparse.Namespace:
     report.add_argument("--run-date", type=dt.date.fromisoformat, default=None, help="date in the file name")
     report.add_argument("--registry", default=None, help="parquet engine registry (se_domain, query_param)")
     report.add_argument("--master", default=None, help="Spark master, e.g. local[*]")
-    report.add_argument("--multiline", action="store_true", help="allow quoted line breaks in fields")
+    report.add_argument(
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="fields may hold quoted line breaks; without them, large files can be split",
+    )
     return parser.parse_args(argv)
 
 

@@ -191,7 +191,3 @@ def distinct_hits_by_visitor(
     segmented = hits.withColumn(SEGMENT, segment_of("hit_time", seconds))
     partitioned = segmented.repartition(*scope, *visitor, SEGMENT)
     return partitioned.dropDuplicates(partitioned.columns)
-
-
-def hit_columns_present(df: DataFrame) -> list[str]:
-    return [c for c in HIT_COLUMNS if c in df.columns]

@@ -64,9 +64,10 @@ def order_hits_by_time(df: DataFrame) -> DataFrame:
     """Globally orders hits by numeric time, nulls last, and numbers them from 1.
 
     The sort is range-partitioned; positions come from per-partition counts, so
-    no single task holds all rows.
+    no single task holds all rows. Hits with the same time, or none, are ordered by
+    a hash of the row, which spreads them over partitions.
     """
     from searchcredit.operators.ranking import number_rows
 
     timed = df if "hit_time" in df.columns else coerce_hit_time(df)
-    return number_rows(timed, [F.asc_nulls_last("hit_time")])
+    return number_rows(timed, [F.asc_nulls_last("hit_time"), F.xxhash64(*[c for c in HIT_COLUMNS if c in df.columns])])

@@ -11,8 +11,12 @@ from searchcredit.schema import DEFAULT_ENGINES
 
 
 def default_registry(spark: SparkSession) -> DataFrame:
-    """The built-in engine registry as a DataFrame (se_domain, query_param)."""
-    return spark.createDataFrame(sorted(DEFAULT_ENGINES.items()), "se_domain string, query_param string")
+    """The built-in engine registry as a DataFrame (se_domain, query_param).
+
+    Inline SQL values: Spark knows their size, so the join with hits needs no shuffle.
+    """
+    rows = ", ".join(f"('{domain}', '{param}')" for domain, param in sorted(DEFAULT_ENGINES.items()))
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS engines(se_domain, query_param)")
 
 
 def normalize_referrers(df: DataFrame) -> DataFrame:

@@ -65,7 +65,3 @@ def visit_summary(visits: DataFrame, visitor: Sequence[str] = ("ip",), time_col:
         F.count_if("is_purchase").alias("purchases"),
         F.coalesce(F.sum("purchase_revenue"), F.lit(0)).cast(MONEY_TYPE).alias("revenue"),
     ).withColumnRenamed("visit_start", "start_time")
-
-
-def drop_segment(df: DataFrame) -> DataFrame:
-    return df.drop(SEGMENT)

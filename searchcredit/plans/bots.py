@@ -27,11 +27,13 @@ def flag_bot_hits(hits: DataFrame, max_per_minute: int = MAX_HITS_PER_MINUTE) ->
     ``rate_bot``: the hit's (address, agent) pair made more than
     ``max_per_minute`` hits in the hit's UTC minute; hits without a readable
     time are never rate-flagged. The rate window is partitioned by (address,
-    agent, minute), so its largest partition is one pair's minute.
+    agent, minute), so its largest partition is one pair's minute; hits without
+    a readable time are spread by a hash of the row.
     """
     agent = F.lower(F.col("user_agent"))
     minute = F.floor(hit_time("hit_time_gmt") / 60)
-    per_minute = Window.partitionBy("ip", "user_agent", "_minute")
+    spread = F.when(F.col("_minute").isNull(), F.xxhash64(*HIT_COLUMNS))
+    per_minute = Window.partitionBy("ip", "user_agent", "_minute", spread)
     timed = hits.withColumn("_minute", minute)
     rate = F.when(F.col("_minute").isNotNull(), F.count(F.lit(1)).over(per_minute) > max_per_minute).otherwise(False)
     flagged = timed.withColumn("agent_bot", (F.col("user_agent") == "") | agent.rlike(BOT_AGENT_PATTERN)).withColumn(

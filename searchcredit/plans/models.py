@@ -6,7 +6,7 @@ Each function takes ``(spark, tables_dir)`` and returns a lazy DataFrame
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchcredit.functions.clock import utc_date
@@ -16,14 +16,16 @@ from searchcredit.plans import pipeline
 from searchcredit.plans.traffic import valid_distinct_hits
 from searchcredit.operators.hits import load_hits
 from searchcredit.schema import MONEY_TYPE
+from searchcredit.session import frozen
 from searchcredit.sources.tables import HitTables
 
-# Days of history the trend is fitted on, ending at the last day with a purchase.
-FORECAST_HISTORY_DAYS = 28
 FORECAST_HORIZON_DAYS = 7
 
+# Share of all hits that lies before the propensity model's cut-off time.
+HISTORY_SHARE = 0.75
+
 # Shop events counted as a visitor's history features, by code.
-HISTORY_EVENTS = {"2": "product_views", "10": "cart_opens", "11": "checkouts", "12": "cart_adds", "13": "cart_removes", "14": "cart_views"}
+HISTORY_EVENTS = {"1": "purchases", "2": "product_views", "10": "cart_opens", "11": "checkouts", "12": "cart_adds", "13": "cart_removes", "14": "cart_views"}
 
 # Letters and digits make up a token; everything else separates tokens.
 TOKEN_SEPARATOR = r"[^\p{L}\p{N}]+"
@@ -35,64 +37,74 @@ def _attributed_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next week's attributed revenue per keyword from a least-squares line over its daily revenue.
+    """Next week's attributed revenue of every attributed keyword, from its whole daily history."""
+    purchases = _attributed_purchases(spark, tables_dir).select(
+        F.col("touch_domain").alias("se_domain"), F.col("touch_keyword").alias("se_keyword"), "hit_time", "revenue"
+    )
+    return forecast_revenue(purchases)
+
+
+def forecast_revenue(purchases: DataFrame) -> DataFrame:
+    """Forecast per keyword from purchases (se_domain, se_keyword, hit_time, revenue).
 
-    The line is fitted over the last ``FORECAST_HISTORY_DAYS`` days up to the
-    last purchase day, days without revenue counting as zero. Zero days add
-    nothing to the sums of y and x*y, and the sums of x and x*x are the same
-    for every keyword, so the fit needs only the days with revenue: two sums
-    per keyword, with no calendar rows generated.
+    A least-squares line is fitted to the keyword's revenue on each trading day (a day
+    with any attributed purchase) and carried on for the next seven. Trading days are
+    numbered without gaps, so one stray date adds one day and doesn't stretch the
+    history. Days on which a keyword sold nothing count as zero; they add nothing to
+    the sums of y and x*y, so no calendar rows are generated. A keyword whose purchases
+    all lack a readable time has no revenue on any day: its forecast is 0.
     """
-    purchases = _attributed_purchases(spark, tables_dir).withColumn("day", utc_date("hit_time"))
-    daily = purchases.where(F.col("day").isNotNull()).groupBy(
-        F.col("touch_domain").alias("se_domain"), F.col("touch_keyword").alias("se_keyword"), "day"
-    ).agg(F.sum("revenue").cast(MONEY_TYPE).alias("revenue"))
-    # The last purchase day: one value, fetched once and used as a literal.
-    last_day = daily.agg(F.max("day")).first()[0]
-    w = FORECAST_HISTORY_DAYS
-    if last_day is None:
-        window = daily.select("*", F.lit(None).cast("date").alias("last_day"), F.lit(0).alias("x")).limit(0)
-    else:
-        x = F.datediff(F.col("day"), F.date_sub(F.lit(last_day), w - 1))
-        window = daily.withColumn("last_day", F.lit(last_day)).withColumn("x", x).where(
-            (F.col("x") >= 0) & (F.col("x") < w)
+    daily = frozen(
+        purchases.groupBy("se_domain", "se_keyword", utc_date("hit_time").alias("day")).agg(
+            F.sum("revenue").cast(MONEY_TYPE).alias("revenue")
         )
-    sums = window.groupBy("se_domain", "se_keyword", "last_day").agg(
-        F.sum(F.col("revenue").cast("double")).alias("sy"),
-        F.sum(F.col("revenue").cast("double") * F.col("x")).alias("sxy"),
-        F.sum("revenue").cast(MONEY_TYPE).alias("window_revenue"),
-        F.count(F.lit(1)).alias("revenue_days"),
     )
-    n, sx, sxx = float(w), w * (w - 1) / 2.0, (w - 1) * w * (2 * w - 1) / 6.0
-    slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
-    intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(n)
-    ahead = sum(range(w, w + FORECAST_HORIZON_DAYS))
-    forecast = F.lit(float(FORECAST_HORIZON_DAYS)) * intercept + slope * F.lit(float(ahead))
+    # One row per calendar day, so numbering them in one task is cheap at any scale.
+    days = daily.where(F.col("day").isNotNull()).select("day").distinct()
+    numbered = days.withColumn("x", F.row_number().over(Window.orderBy("day")) - 1)
+    n, last_day = days.agg(F.count(F.lit(1)), F.max("day")).first()
+    on_day = F.col("x").isNotNull()
+    y = F.when(on_day, F.col("revenue").cast("double")).otherwise(0.0)
+    sums = daily.join(numbered, "day", "left").groupBy("se_domain", "se_keyword").agg(
+        F.sum(y).alias("sy"),
+        F.sum(y * F.coalesce("x", F.lit(0))).alias("sxy"),
+        F.sum("revenue").cast(MONEY_TYPE).alias("history_revenue"),
+        F.count_if(on_day).alias("revenue_days"),
+    )
+    sx, sxx = n * (n - 1) / 2.0, (n - 1) * n * (2 * n - 1) / 6.0
+    spread = n * sxx - sx * sx
+    slope = (F.lit(float(n)) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(spread) if spread else F.lit(0.0)
+    intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(float(max(n, 1)))
+    ahead = sum(range(n, n + FORECAST_HORIZON_DAYS))
     return sums.select(
         "se_domain",
         "se_keyword",
-        "last_day",
-        F.lit(w).alias("history_days"),
+        F.lit(last_day).cast("date").alias("last_day"),
+        F.lit(n).cast("long").alias("history_days"),
         "revenue_days",
-        "window_revenue",
+        "history_revenue",
         slope.alias("trend_per_day"),
-        forecast.alias("forecast_next_week"),
+        (F.lit(float(FORECAST_HORIZON_DAYS)) * intercept + slope * F.lit(float(ahead))).alias("forecast_next_week"),
     )
 
 
-def visitor_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per visitor: search, page and cart activity counts, and whether they purchased (label)."""
-    t = HitTables(spark, tables_dir)
-    touched = pipeline.with_own_touch(valid_distinct_hits(t), t.engine_registry)
+def visitor_history(hits: DataFrame, cutoff: float) -> DataFrame:
+    """Per visitor: activity before ``cutoff`` (features) and whether they purchased from then on (label).
+
+    ``hits`` hold ip, hit_time, pagename, event_list, se_domain and se_keyword. Hits
+    without a readable time count for neither, but their visitors are listed.
+    """
     tokens = event_tokens("event_list")
-    counts = [F.count_if(F.array_contains(tokens, code)).alias(name) for code, name in HISTORY_EVENTS.items()]
-    return touched.groupBy("ip").agg(
-        F.count(F.lit(1)).alias("hits"),
-        F.count_if(F.col("se_domain").isNotNull() & F.col("se_keyword").isNotNull()).alias("searches"),
-        F.count_if(F.col("se_domain").isNotNull()).alias("engine_referrals"),
-        F.approx_count_distinct("pagename", 0.02).alias("pages"),
+    earlier = F.coalesce(F.col("hit_time") < cutoff, F.lit(False))
+    later = F.coalesce(F.col("hit_time") >= cutoff, F.lit(False))
+    counts = [F.count_if(earlier & F.array_contains(tokens, code)).alias(name) for code, name in HISTORY_EVENTS.items()]
+    return hits.groupBy("ip").agg(
+        F.count_if(earlier).alias("hits"),
+        F.count_if(earlier & F.col("se_domain").isNotNull() & F.col("se_keyword").isNotNull()).alias("searches"),
+        F.count_if(earlier & F.col("se_domain").isNotNull()).alias("engine_referrals"),
+        F.approx_count_distinct(F.when(earlier, F.col("pagename")), 0.02).alias("pages"),
         *counts,
-        F.max(has_event("event_list").cast("double")).alias("label"),
+        F.max((later & has_event("event_list")).cast("double")).alias("label"),
     )
 
 
@@ -100,35 +112,39 @@ FEATURES = ("hits", "searches", "engine_referrals", "pages", *HISTORY_EVENTS.val
 
 
 def purchase_propensity_model(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
-    """Logistic-regression purchase propensity per visitor, trained on 80% of visitors.
+    """Each visitor's chance of purchasing after a cut-off time, from what they did before it.
 
-    Features are log-scaled activity counts; the label is an observed
-    purchase. Every visitor is scored; ``split`` tells training rows from the
-    held-out rows on which accuracy is measured.
+    A logistic regression over log-scaled activity counts. The cut-off lies after
+    three quarters of all hits. Of the visitors known by then, 80% train the model
+    (``split`` = train) and the rest measure it (held_out); visitors without earlier
+    hits are scored from an empty history (new).
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    from searchcredit.session import scratch_root
-
-    scratch_root(spark)
-    features = visitor_history_features(spark, tables_dir)
-    logged = features.select("ip", "label", *[F.log1p(F.col(c).cast("double")).alias(c) for c in FEATURES])
-    # Frozen once, so the split and the scores see the same rows.
-    frozen = logged.checkpoint(eager=True)
-    train, held_out = frozen.randomSplit([0.8, 0.2], seed=seed)
+    t = HitTables(spark, tables_dir)
+    hits = pipeline.with_own_touch(valid_distinct_hits(t), t.engine_registry)
+    cutoff = hits.agg(F.percentile_approx("hit_time", HISTORY_SHARE)).first()[0]
+    history = visitor_history(hits, cutoff if cutoff is not None else 0.0)
+    split = (
+        F.when(F.col("hits") == 0, "new")
+        .when(F.pmod(F.xxhash64("ip", F.lit(seed)), F.lit(10)) < 8, "train")
+        .otherwise("held_out")
+    )
+    logged = history.select(
+        "ip", "label", split.alias("split"), *[F.log1p(F.col(c).cast("double")).alias(c) for c in FEATURES]
+    )
+    # Frozen once: training reads it many times.
+    visitors = frozen(logged)
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="_features", labelCol="label", maxIter=100, regParam=0.01),
     ]
-    model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(
-        train.withColumn("split", F.lit("train")).unionByName(held_out.withColumn("split", F.lit("held_out")))
-    )
-    return scored.select(
+    model = Pipeline(stages=stages).fit(visitors.where(F.col("split") == "train"))
+    return model.transform(visitors).select(
         "ip", "label", vector_to_array("probability")[1].alias("probability"), "split"
     )
 

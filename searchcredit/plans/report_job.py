@@ -21,7 +21,7 @@ def report_of_files(
     spark: SparkSession,
     input_path: str,
     registry: DataFrame | None = None,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """The keyword revenue report of a hit file or a folder of hit files (one scope).
 
@@ -39,7 +39,7 @@ def run_report_job(
     output_dir: str,
     run_date: dt.date | None = None,
     registry: DataFrame | None = None,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> tuple[str, DataFrame]:
     """Computes the report of ``input_path`` and writes it into ``output_dir``; returns (path, report)."""
     report = report_of_files(spark, input_path, registry, multiline)

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from searchcredit.functions.clock import iso_week_start
-from searchcredit.functions.commerce import piece_amount, piece_field, product_pieces, signed_revenue
+from searchcredit.functions.commerce import has_event, piece_amount, piece_field, product_pieces, signed_revenue
 from searchcredit.operators.hits import load_hits
 from searchcredit.operators.report import drop_unattributed
 from searchcredit.plans import pipeline
 from searchcredit.plans.keyword_reports import keyword_revenue_by_day
+from searchcredit.plans.pipeline import with_own_touch
 from searchcredit.plans.traffic import _searches, valid_distinct_hits
 from searchcredit.schema import MONEY_TYPE
 from searchcredit.sources.tables import HitTables
@@ -291,21 +292,35 @@ def visitor_lifetime_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visitor_search_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per visitor, the distinct search touches in the order first seen, numbered from 1."""
-    from searchcredit.operators.attribution import touch_order_key
+    """Per visitor with a search: searches, distinct search touches in the order first seen, purchases.
 
-    searches = _searches(HitTables(spark, tables_dir))
-    firsts = searches.groupBy("ip", "se_domain", "se_keyword").agg(
-        F.min(touch_order_key("hit_time", "se_domain", "se_keyword")).alias("_first")
+    Hits are first summed per visitor and touch, so a visitor's list is built from its
+    distinct keywords and never from all of its hits.
+    """
+    t = HitTables(spark, tables_dir)
+    hits = with_own_touch(valid_distinct_hits(t), t.engine_registry)
+    is_search = F.col("se_domain").isNotNull() & F.col("se_keyword").isNotNull()
+    relevant = hits.withColumn("_purchase", has_event("event_list")).where(is_search | F.col("_purchase"))
+    per_touch = relevant.groupBy("ip", "se_domain", "se_keyword").agg(
+        F.count(F.lit(1)).alias("_hits"),
+        F.count_if("_purchase").alias("_purchases"),
+        F.min(F.struct(F.col("hit_time").isNull(), "hit_time")).alias("_first"),
     )
-    step = F.row_number().over(Window.partitionBy("ip").orderBy("_first"))
-    return firsts.select(
-        "ip",
-        step.alias("step"),
-        "se_domain",
-        "se_keyword",
-        F.when(~F.col("_first.t_null"), F.col("_first.t")).alias("first_time"),
-        F.count(F.lit(1)).over(Window.partitionBy("ip")).alias("touches"),
+    touch = F.struct("_first", "se_domain", "se_keyword")
+    return (
+        per_touch.groupBy("ip")
+        .agg(
+            F.coalesce(F.sum(F.when(is_search, F.col("_hits"))), F.lit(0)).alias("searches"),
+            F.sort_array(F.collect_list(F.when(is_search, touch))).alias("_touches"),
+            F.sum("_purchases").alias("purchases"),
+        )
+        .where(F.col("searches") > 0)
+        .select(
+            "ip",
+            "searches",
+            F.transform("_touches", lambda x: F.struct(x["se_domain"].alias("se_domain"), x["se_keyword"].alias("se_keyword"))).alias("touches"),
+            "purchases",
+        )
     )
 
 
@@ -422,10 +437,12 @@ VISITOR_LIFETIME_REVENUE_SQL = _ATTR + (
     "FROM touched GROUP BY ip"
 )
 VISITOR_SEARCH_PATHS_SQL = _ATTR + (
-    ", s AS (SELECT ip, se_domain, se_keyword, "
-    "min(struct_pack(n := hit_time IS NULL, t := coalesce(hit_time, 0))) AS f FROM touched "
-    "WHERE se_domain IS NOT NULL AND se_keyword IS NOT NULL GROUP BY 1, 2, 3) "
-    "SELECT ip, row_number() OVER (PARTITION BY ip ORDER BY f, se_domain, se_keyword) AS step, "
-    "se_domain, se_keyword, CASE WHEN NOT f.n THEN f.t END AS first_time, "
-    "count(*) OVER (PARTITION BY ip) AS touches FROM s"
+    ", h AS (SELECT *, se_domain IS NOT NULL AND se_keyword IS NOT NULL AS search FROM touched), "
+    "f AS (SELECT ip, se_domain, se_keyword, min(coalesce(hit_time, 'infinity'::DOUBLE)) AS first "
+    "FROM h WHERE search GROUP BY 1, 2, 3), "
+    "p AS (SELECT ip, list(row(se_domain, se_keyword) ORDER BY first, se_domain, se_keyword) AS touches "
+    "FROM f GROUP BY ip), "
+    "c AS (SELECT ip, count(*) FILTER (WHERE search) AS searches, "
+    "count(*) FILTER (WHERE list_contains(string_split(event_list, ','), '1')) AS purchases FROM h GROUP BY ip) "
+    "SELECT ip, searches, touches, purchases FROM p JOIN c USING (ip)"
 )

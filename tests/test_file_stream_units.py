@@ -6,7 +6,19 @@ import logging
 import os
 import tempfile
 
-from searchcredit.streaming.file_reports import Landing, archive_input, published_reports, running_totals
+import pytest
+
+from searchcredit.schema import HIT_COLUMNS
+from searchcredit.streaming import file_reports
+from searchcredit.streaming.file_reports import (
+    FileReportStream,
+    Landing,
+    archive_input,
+    landed_files,
+    published_reports,
+    run_statuses,
+    running_totals,
+)
 
 
 def test_failed_archive_move_only_warns(spark, caplog):
@@ -36,3 +48,48 @@ def test_nothing_published_reads_back_empty(spark):
     root = tempfile.mkdtemp(prefix="landing-")
     assert published_reports(spark, root).count() == 0
     assert running_totals(spark, root).count() == 0
+
+
+def _sale(amount: int) -> str:
+    """A made-up delivered file: one purchase that comes straight from a search."""
+    hit = dict.fromkeys(HIT_COLUMNS, "") | {
+        "hit_time_gmt": "1767225600",
+        "ip": "198.51.100.7",
+        "event_list": "1",
+        "product_list": f"Camping;Stove;1;{amount};",
+        "referrer": "http://www.bing.com/search?q=stove",
+    }
+    return "\t".join(HIT_COLUMNS) + "\n" + "\t".join(hit.values()) + "\n"
+
+
+def test_restart_midway_through_archiving_keeps_every_file(spark, tmp_path, monkeypatch):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    for i, name in enumerate(["a.tsv", "b c.tsv", "d.tab", "old.tsv"]):
+        (raw / name).write_text(_sale(10 + i))
+    os.utime(raw / "old.tsv", (1_000_000_000, 1_000_000_000))
+    (raw / "long.tsv").write_text(_sale(99).rstrip("\n") + "\tsurplus\n")
+    root = str(tmp_path)
+    moved = []
+
+    def stop_after_two(spark, landing, rel, where):
+        if len(moved) == 2:
+            raise RuntimeError("stopped")
+        moved.append(rel)
+        return archive_input(spark, landing, rel, where)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(file_reports, "archive_input", stop_after_two)
+        with pytest.raises(Exception, match="stopped"):
+            FileReportStream(spark, root, f"{root}/checkpoint").run_available()
+    assert len(moved) == 2
+    FileReportStream(spark, root, f"{root}/checkpoint").run_available()
+
+    status = {r["source_file"]: r["status_code"] for r in run_statuses(spark, root).collect()}
+    good = {"raw/a.tsv", "raw/b c.tsv", "raw/d.tab", "raw/old.tsv"}
+    assert status == dict.fromkeys(good, 200) | {"raw/long.tsv": 422}
+    assert [(r["revenue"], r["files"]) for r in running_totals(spark, root).collect()] == [(46, 4)]
+    reports = {r["source_file"]: r["revenue"] for r in published_reports(spark, root).collect()}
+    assert sorted(reports.values()) == ["10.00", "11.00", "12.00", "13.00"]
+    places = {r["source_file"]: r["place"] for r in landed_files(spark, root).collect()}
+    assert places == dict.fromkeys(good, "archive") | {"raw/long.tsv": "raw"}
