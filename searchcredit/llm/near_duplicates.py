@@ -30,6 +30,9 @@ SIMILARITY = 0.8
 BANDS = 25
 ROWS = 5
 
+# Registers of the finer signatures that decide which texts of different classes are compared.
+SKETCH_REGISTERS = 1024
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,6 +64,7 @@ def bag_signatures(texts: np.ndarray, hashes: np.ndarray, counts: np.ndarray, to
     """
     best = np.full(total * registers, np.inf)
     points = np.zeros(total * registers, np.uint64)
+    latest = np.full(total, np.inf)
     strips = [(0, 1)]
     while strips[-1][0] + strips[-1][1] < (counts.max() if counts.size else 0):
         low = strips[-1][0] + strips[-1][1]
@@ -81,7 +85,8 @@ def bag_signatures(texts: np.ndarray, hashes: np.ndarray, counts: np.ndarray, to
             wins = wins[np.argsort(-time[wins], kind="stable")]  # the earliest is written last
             best[register[wins]] = time[wins]
             points[register[wins]] = draw[wins]
-            latest = best.reshape(total, registers).max(axis=1)
+            open_texts = np.flatnonzero(np.bincount(text, minlength=total))
+            latest[open_texts] = best.reshape(total, registers)[open_texts].max(axis=1)
             going = time < latest[text]
             text, count, state, time = text[going], count[going], state[going], time[going]
     return points.reshape(total, registers)
@@ -96,27 +101,22 @@ def band_keys(signatures: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def sketches(signatures: np.ndarray) -> np.ndarray:
-    """Four bits of each register, sixteen registers to a number."""
-    padded = np.zeros((signatures.shape[0], -(-signatures.shape[1] // 16) * 16), np.uint64)
-    padded[:, : signatures.shape[1]] = (signatures >> np.uint64(20)) & np.uint64(15)
-    shifts = np.arange(0, 64, 4, dtype=np.uint64)
-    return (padded.reshape(signatures.shape[0], -1, 16) << shifts).sum(axis=2, dtype=np.uint64).view(np.int64)
+    """One bit of each register, 64 registers to a number."""
+    bits = ((signatures >> np.uint64(20)) & np.uint64(1)).astype(np.uint8)
+    return np.packbits(bits, axis=1).view(np.int64)
 
 
-def _may_be_near(registers: int, similarity: float) -> Column:
+def _may_be_near(similarity: float) -> Column:
     """Whether the sketches ``a.sketch`` and ``b.sketch`` differ in no more registers than near duplicates do.
 
     The limit lies four standard deviations above the expected number, so about
     one pair in 30,000 at the very threshold is lost, as with the bands.
     """
-    chance = (1 - similarity) * 15 / 16
-    limit = registers * chance + 4 * (registers * chance * (1 - chance)) ** 0.5
+    chance = (1 - similarity) / 2
+    limit = SKETCH_REGISTERS * chance + 4 * (SKETCH_REGISTERS * chance * (1 - chance)) ** 0.5
     differing = F.lit(0)
-    for i in range(-(-registers // 16)):
-        x = F.get("a.sketch", F.lit(i)).bitwiseXOR(F.get("b.sketch", F.lit(i)))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        differing += F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    for i in range(SKETCH_REGISTERS // 64):
+        differing += F.bit_count(F.get("a.sketch", F.lit(i)).bitwiseXOR(F.get("b.sketch", F.lit(i))))
     return differing <= limit
 
 
@@ -134,14 +134,20 @@ def _with_bands(bands: int, rows: int):
                 signatures = bag_signatures(texts, hashes, counts, part.num_rows, bands * rows)
                 filled = np.zeros(part.num_rows, bool)
                 filled[texts] = True
-                lists = [_list_of(band_keys(signatures, bands, rows), filled), _list_of(sketches(signatures), filled)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("digest"), *lists], ["doc_id", "digest", "bands", "sketch"]
-                )
+                keys = _list_of(band_keys(signatures, bands, rows), filled)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("digest"), keys], ["doc_id", "digest", "bands"])
 
     return run
 
 
+def _with_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch):
+            signatures = bag_signatures(*shingles(part.column("text")), part.num_rows, SKETCH_REGISTERS)
+            every = np.ones(part.num_rows, bool)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), _list_of(sketches(signatures), every)], ["doc_id", "sketch"])
+
+
 def overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Weighted Jaccard similarity of the shingles of each pair of texts."""
     rows = len(left)
@@ -198,8 +204,7 @@ def near_duplicate_classes(
     keyed = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), text, F.unhex(F.md5(text.cast("binary"))).alias("digest")
     )
-    columns = "doc_id long, digest binary, bands array<long>, sketch array<long>"
-    signed = stored(keyed.mapInArrow(_with_bands(bands, rows), columns), "signatures")
+    signed = stored(keyed.mapInArrow(_with_bands(bands, rows), "doc_id long, digest binary, bands array<long>"), "signatures")
     first = signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("text_id"))
     first = stored(first, "distinct-texts")
 
@@ -233,16 +238,19 @@ def near_duplicate_classes(
     )
     mixed = open_members.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
     mixed = mixed.where("low < high").select("band")
-    described = alone.select("doc_id", "bands", "sketch").dropDuplicates(["doc_id"])
-    open_members = stored(open_members.join(mixed, "band").join(described, "doc_id"), "open-bands")
-    # Few bytes but many comparisons: without a fixed number, small partitions would be merged into one task.
-    open_members = open_members.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "band")
+    open_members = stored(open_members.join(mixed, "band"), "open-bands")
+    # Few bytes but much work: without a fixed number, small partitions would be merged into one task.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    open_texts = texts.join(open_members.select("doc_id").distinct(), "doc_id", "left_semi").repartition(tasks, "doc_id")
+    sketched = stored(open_texts.select("doc_id", "text").mapInArrow(_with_sketches, "doc_id long, sketch array<long>"), "sketches")
+    described = alone.select("doc_id", "bands").dropDuplicates(["doc_id"]).join(sketched, "doc_id")
+    open_members = open_members.join(described, "doc_id").repartition(tasks, "band")
     left, right = open_members.alias("a"), open_members.alias("b").hint("merge")
     # A pair that shares several bands is made in the first of them only.
     first_shared = F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band")
     apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.class_id") < F.col("b.class_id"))
     rest = (
-        left.join(right, apart & _may_be_near(bands * rows, similarity) & first_shared)
+        left.join(right, apart & _may_be_near(similarity) & first_shared)
         .select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst"))
         .distinct()
         .join(tested, ["src", "dst"], "left_anti")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import base64
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,14 +101,42 @@ def test_near_duplicates_share_a_class(docs):
 
 
 def test_weighted_signatures_are_unbiased():
-    import pyarrow as pa
-
     pair = pa.array(["a b c d e f g " * 6 + "h i j k l m n o", "a b c d e f g " * 3 + "h i j k l m n o p q r"])
     found = near_duplicates.shingles(pair)
     left, right = near_duplicates.bag_signatures(*found, 2, 4000)
     assert abs((left == right).mean() - near_duplicates.overlaps(pair[:1], pair[1:])[0]) < 0.03
 
 
+def test_near_copies_of_one_text_link_only_where_similar_enough(spark):
+    """Made-up copies of one text whose similarities lie on both sides of the threshold."""
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(5000)}" for _ in range(150)]
+    texts = []
+    for _ in range(120):
+        words = list(base)
+        for place in rng.sample(range(150), 3):
+            words[place] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    near = {i: set() for i in range(len(texts))}
+    for i, j in itertools.combinations(range(len(texts)), 2):
+        if near_duplicates.overlaps(pa.array([texts[i]]), pa.array([texts[j]]))[0] >= near_duplicates.SIMILARITY:
+            near[i].add(j)
+            near[j].add(i)
+    expected = {}
+    for i in near:
+        if i not in expected:
+            waiting = [i]
+            while waiting:
+                node = waiting.pop()
+                if node not in expected:
+                    expected[node] = i
+                    waiting.extend(near[node])
+    assert 1 < len(set(expected.values())) < len(texts)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table).collect()}
+    assert got == expected
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     item = "A farmer named Anna sells 12 baskets of plums for 3 dollars each, how much does she earn with all 12 baskets?"
     changed = item.replace("Anna", "Berta").replace("12", "40").replace("3 dollars", "7 euros")
