@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchcredit.llm.rows import likely_among
 from searchcredit.llm.storage import stored
 from searchcredit.llm.words import Words, grams, mix, slices
 from searchcredit.operators.components import connected_components
@@ -33,6 +34,9 @@ ROWS = 5
 # Registers of the finer signatures that decide which texts of different classes are compared.
 SKETCH_REGISTERS = 1024
 
+# Larger bands are compared in parts of about this many texts.
+PART_ROWS = 1024
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -225,8 +229,9 @@ def near_duplicate_classes(
     )
     to_hub = members.join(hubs, "band").where(F.col("doc_id") != F.col("dst"))
     tested = stored(to_hub.select(F.col("doc_id").alias("src"), "dst").distinct(), "hub-pairs")
-    involved = tested.select(F.col("src").alias("doc_id")).union(tested.select("dst")).distinct()
-    texts = stored(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+    involved = stored(tested.select(F.col("src").alias("doc_id")).union(tested.select("dst")).distinct(), "candidate-ids")
+    texts = likely_among(docs.select("doc_id", "text"), involved, "doc_id").join(involved, "doc_id", "left_semi")
+    texts = stored(texts.dropDuplicates(["doc_id"]), "candidate-texts")
     links = _near_pairs(tested, texts, similarity, "hub-links")
 
     # What a typical text has not joined is compared across the classes that exist by now.
@@ -236,19 +241,26 @@ def near_duplicate_classes(
         .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("band", "doc_id", F.coalesce("component", "doc_id").alias("class_id"))
     )
-    mixed = open_members.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    mixed = mixed.where("low < high").select("band")
+    mixed = open_members.groupBy("band").agg(
+        F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts")
+    )
+    mixed = mixed.where("low < high").select("band", "parts")
     open_members = stored(open_members.join(mixed, "band"), "open-bands")
     # Few bytes but much work: without a fixed number, small partitions would be merged into one task.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     open_texts = texts.join(open_members.select("doc_id").distinct(), "doc_id", "left_semi").repartition(tasks, "doc_id")
     sketched = stored(open_texts.select("doc_id", "text").mapInArrow(_with_sketches, "doc_id long, sketch array<long>"), "sketches")
     described = alone.select("doc_id", "bands").dropDuplicates(["doc_id"]).join(sketched, "doc_id")
-    open_members = open_members.join(described, "doc_id").repartition(tasks, "band")
-    left, right = open_members.alias("a"), open_members.alias("b").hint("merge")
+    open_members = open_members.join(described, "doc_id")
+    # Each part of a large band meets the whole band in a task of its own.
+    own_part = open_members.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+    every_part = open_members.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    left = own_part.repartition(tasks, "band", "part").alias("a")
+    right = every_part.repartition(tasks, "band", "part").alias("b").hint("merge")
     # A pair that shares several bands is made in the first of them only.
     first_shared = F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band")
-    apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.class_id") < F.col("b.class_id"))
+    same_part = (F.col("a.band") == F.col("b.band")) & (F.col("a.part") == F.col("b.part"))
+    apart = same_part & (F.col("a.class_id") < F.col("b.class_id"))
     rest = (
         left.join(right, apart & _may_be_near(similarity) & first_shared)
         .select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst"))

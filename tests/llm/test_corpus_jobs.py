@@ -18,6 +18,7 @@ import corpus_pipeline
 from searchcredit.llm import (
     benchmark_leaks, licenses, mixing, near_duplicates, quality, repeated_passages, repeated_substrings, sharding, tokens, warc,
 )
+from searchcredit.llm.rows import likely_among
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string"
@@ -107,7 +108,15 @@ def test_weighted_signatures_are_unbiased():
     assert abs((left == right).mean() - near_duplicates.overlaps(pair[:1], pair[1:])[0]) < 0.03
 
 
-def test_near_copies_of_one_text_link_only_where_similar_enough(spark):
+def test_bitmaps_pass_all_ids_and_few_others(spark):
+    ids = spark.range(0, 300_000, 30).select(F.col("id").alias("doc_id"))
+    passed = {r["doc_id"] for r in likely_among(spark.range(300_000).select(F.col("id").alias("doc_id")), ids, "doc_id").collect()}
+    assert set(range(0, 300_000, 30)) <= passed
+    assert len(passed) < 60_000
+    assert likely_among(ids, ids.limit(0), "doc_id").isEmpty()
+
+
+def test_near_copies_of_one_text_link_only_where_similar_enough(spark, monkeypatch):
     """Made-up copies of one text whose similarities lie on both sides of the threshold."""
     rng = random.Random(5)
     base = [f"w{rng.randrange(5000)}" for _ in range(150)]
@@ -132,6 +141,7 @@ def test_near_copies_of_one_text_link_only_where_similar_enough(spark):
                     expected[node] = i
                     waiting.extend(near[node])
     assert 1 < len(set(expected.values())) < len(texts)
+    monkeypatch.setattr(near_duplicates, "PART_ROWS", 7)
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(table).collect()}
     assert got == expected
