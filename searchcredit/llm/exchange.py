@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 GROUP_BYTES = 4 << 20
 
@@ -26,7 +28,10 @@ Packet = tuple[int, int, bytes, bytes, bytes]
 
 
 def text_groups(docs: DataFrame) -> tuple[DataFrame, int]:
-    """``docs`` as (grp, doc_id, text) and the number of groups; null ids come after all others."""
+    """``docs`` as (grp, doc_id, text, row) and the number of groups; null ids come after all others.
+
+    ``row`` holds the columns other than ``text``.
+    """
     whole = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(-(-whole // GROUP_BYTES), 1)
     return (
@@ -34,6 +39,7 @@ def text_groups(docs: DataFrame) -> tuple[DataFrame, int]:
             F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("grp"),
             F.col("doc_id").cast("long").alias("doc_id"),
             F.coalesce("text", F.lit("")).alias("text"),
+            F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"),
         ),
         count,
     )
@@ -48,8 +54,13 @@ def packets(table: pa.Table) -> list[Packet]:
     return list(zip(*(table.column(n).to_pylist() for n in _NAMES)))
 
 
+def _in_order(texts: pa.Table) -> pa.Table:
+    """A group's texts by id, as their places are told from one step to the next and shuffles keep no order."""
+    return texts.combine_chunks().sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
 def ask(groups: DataFrame, question: Callable[[pa.Table], Iterator[Packet]]) -> DataFrame:
-    return groups.groupBy("grp").applyInArrow(lambda table: _table(question(table)), _PACKED)
+    return groups.groupBy("grp").applyInArrow(lambda table: _table(question(_in_order(table))), _PACKED)
 
 
 def answer(asked: DataFrame, reply: Callable[[list[Packet]], Iterator[Packet]]) -> DataFrame:
@@ -57,12 +68,22 @@ def answer(asked: DataFrame, reply: Callable[[list[Packet]], Iterator[Packet]])
 
 
 def ask_again(groups: DataFrame, answers: DataFrame, question: Callable[[pa.Table, list[Packet]], Iterator[Packet]]) -> DataFrame:
-    run = lambda texts, told: _table(question(texts, packets(told)) if texts.num_rows else iter(()))
+    run = lambda texts, told: _table(question(_in_order(texts), packets(told)) if texts.num_rows else iter(()))
     return groups.groupBy("grp").cogroup(answers.groupBy("grp")).applyInArrow(run, _PACKED)
 
 
-def conclude(groups: DataFrame, answers: DataFrame, result: Callable[[pa.Table, list[Packet]], pa.Table], schema: str, empty: pa.Schema) -> DataFrame:
-    run = lambda texts, told: result(texts, packets(told)) if texts.num_rows else empty.empty_table()
+def conclude(groups: DataFrame, answers: DataFrame, result: Callable[[pa.Table, list[Packet]], list[pa.Array]], columns: str) -> DataFrame:
+    """``row`` of each text beside the ``columns`` that ``result`` makes for its group."""
+    schema = StructType([groups.schema["row"], *StructType.fromDDL(columns)])
+    arrow = to_arrow_schema(schema)
+
+    def run(texts: pa.Table, told: pa.Table) -> pa.Table:
+        if not texts.num_rows:
+            return arrow.empty_table()
+        texts = _in_order(texts)
+        row = texts.column("row").cast(arrow.field("row").type)  # times come in the session's zone
+        return pa.Table.from_arrays([row, *result(texts, packets(told))], schema=arrow)
+
     return groups.groupBy("grp").cogroup(answers.groupBy("grp")).applyInArrow(run, schema)
 
 

@@ -78,9 +78,16 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of each document that are left once passages of earlier documents are removed."""
-    return repeated_passages.without_repeated_passages(_table(spark, tables_dir, "documents"))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    kept_words = F.trim(F.regexp_replace("kept_text", r"\s+", " "))
+    return repeated_passages.without_repeated_passages(docs).select(
+        "row.doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
 
 
 def documents_without_repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes of each document that are left once strings that occurred earlier are removed."""
-    return repeated_substrings.without_repeated_substrings(_table(spark, tables_dir, "documents"))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_substrings.without_repeated_substrings(docs).select(
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256")
+    )

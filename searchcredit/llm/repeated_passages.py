@@ -10,7 +10,7 @@ smaller id.
 
 from __future__ import annotations
 
-import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +24,8 @@ from searchcredit.llm.words import Words, grams, slices
 
 PASSAGE_WORDS = 13
 
-_RESULT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())])
+# A word with the space after it, the first one also with the space before it.
+_SPACED_WORD = re.compile(rb"\s*\S+\s*")
 
 
 class _Group:
@@ -142,7 +143,7 @@ def _held_earlier(packets: list[Packet]) -> Iterator[Packet]:
 
 
 def _cleaned(size: int):
-    def result(table: pa.Table, told: list[Packet]) -> pa.Table:
+    def result(table: pa.Table, told: list[Packet]) -> list[pa.Array]:
         group = _Group(table)
         at, hashes = group.windows(size)
         ids = group.ids[group.text[at]]
@@ -158,22 +159,21 @@ def _cleaned(size: int):
         np.add.at(edges, at[late] + size, -1)
         gone = np.cumsum(edges)[:-1] > 0
         removed = np.diff(np.append(0, np.cumsum(gone))[group.first])
-        digests = []
-        for i, text in enumerate(table.column("text")):
-            words = text.as_py().encode().split()  # splits at the same six characters
-            if removed[i]:
-                own = gone[group.first[i] : group.first[i + 1]].tolist()
-                words = [w for w, g in zip(words, own) if not g]
-            digests.append(hashlib.sha256(b" ".join(words)).hexdigest())
-        return pa.Table.from_arrays(
-            [table.column("doc_id"), pa.array(group.counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(digests)], schema=_RESULT
-        )
+        kept = table.column("text").to_pylist()
+        for i in np.flatnonzero(removed).tolist():
+            own = gone[group.first[i] : group.first[i + 1]].tolist()
+            words = _SPACED_WORD.findall(kept[i].encode())  # splits at the same six characters
+            kept[i] = b"".join(w for w, g in zip(words, own) if not g).decode()
+        return [pa.array(group.counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
 
     return result
 
 
 def without_repeated_passages(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256`` (of the kept words, joined by spaces) of each document.
+    """``row``, ``n_words``, ``n_removed`` and ``kept_text`` of each document.
+
+    ``row`` holds the caller's columns other than ``text``. ``kept_text`` is the
+    text without the removed words and the spaces after them.
 
     A word is removed if it lies in ``size`` consecutive words that also start
     in a document with a smaller id. Null and empty texts have no words. Rows
@@ -184,6 +184,4 @@ def without_repeated_passages(docs: DataFrame, size: int = PASSAGE_WORDS) -> Dat
     groups, buckets = text_groups(docs)
     hits = answer(ask(groups, _probes(block, buckets)), _shared_blocks)
     late = answer(ask_again(groups, hits, _extended(block, size, buckets)), _held_earlier)
-    return conclude(
-        groups, late, _cleaned(size), "doc_id long, n_words long, n_removed long, kept_sha256 string", _RESULT
-    )
+    return conclude(groups, late, _cleaned(size), "n_words long, n_removed long, kept_text string")

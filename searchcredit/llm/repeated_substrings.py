@@ -15,7 +15,6 @@ windows of such an interval but the earliest are repeats.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,10 +32,6 @@ SEED_BYTES = 40
 # Bits that hold a place in a group of texts beside the upper bits of a hash.
 _PLACE_BITS = 24
 
-_RESULT = pa.schema(
-    [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]
-)
-
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     count, span, least = values.size - width + 1, 1, values
@@ -210,7 +205,7 @@ def _repeats(size: int):
 
 
 def _cleaned(size: int, seed: int):
-    def result(table: pa.Table, told: list[Packet]) -> pa.Table:
+    def result(table: pa.Table, told: list[Packet]) -> list[pa.Array]:
         found = _Stretches(table, size, seed)
         copies = ~found.first_copies()
         start = np.concatenate([found.start[copies], *(from_planes(p[2]) for p in told)])
@@ -226,20 +221,20 @@ def _cleaned(size: int, seed: int):
         head[inner] = gone[inner]
         heads = np.append(0, np.cumsum(head))
         removed, spans = np.diff(total[found.offsets]), np.diff(heads[found.offsets])
-        digests = []
+        kept = []
         for i, (a, b) in enumerate(zip(found.offsets[:-1].tolist(), found.offsets[1:].tolist())):
             text = found.data[a:b]
-            digests.append(hashlib.sha256(text[~gone[a:b]] if removed[i] else text).hexdigest())
-        columns = [np.diff(found.offsets), removed, spans]
-        return pa.Table.from_arrays(
-            [table.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns), pa.array(digests)], schema=_RESULT
-        )
+            kept.append((text[~gone[a:b]] if removed[i] else text).tobytes())
+        return [*(pa.array(c, pa.int64()) for c in (np.diff(found.offsets), removed, spans)), pa.array(kept, pa.binary())]
 
     return result
 
 
 def without_repeated_substrings(docs: DataFrame, size: int = REPEAT_BYTES, seed: int = SEED_BYTES) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` (of the remaining bytes) of each document.
+    """``row``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_text`` of each document.
+
+    ``row`` holds the caller's columns other than ``text``. ``kept_text`` is
+    binary, as a removed string may begin or end within a character.
 
     A byte is removed if it lies in ``size`` bytes that also start earlier: in a
     document with a smaller id, or before in the same one. Matches don't cross
@@ -250,7 +245,4 @@ def without_repeated_substrings(docs: DataFrame, size: int = REPEAT_BYTES, seed:
     groups, buckets = text_groups(docs)
     again = answer(ask(groups, _seeds(size, seed, buckets)), _seen_elsewhere)
     late = answer(ask_again(groups, again, _repeating(size, seed, buckets)), _repeats(size))
-    return conclude(
-        groups, late, _cleaned(size, seed),
-        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string", _RESULT,
-    )
+    return conclude(groups, late, _cleaned(size, seed), "n_bytes long, n_removed long, n_spans long, kept_text binary")

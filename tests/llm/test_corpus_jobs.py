@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from searchcredit.llm import (
-    benchmark_leaks, licenses, mixing, near_duplicates, quality, repeated_passages, repeated_substrings, sharding, tokens, warc,
+    benchmark_leaks, licenses, mixing, near_duplicates, quality, queries, repeated_passages, repeated_substrings, sharding, tokens, warc,
 )
 from searchcredit.llm.rows import likely_among
 
@@ -51,16 +51,19 @@ def test_removed_passages_equal_brute_force(docs):
     for i, words in enumerate(texts):
         for k in range(len(words) - 12):
             seen.setdefault(tuple(words[k : k + 13]), i)
-    got = by_id(repeated_passages.without_repeated_passages(docs))
+    got = {r["row"]["doc_id"]: r for r in repeated_passages.without_repeated_passages(docs).collect()}
     for i, words in enumerate(texts):
         gone = {j for k in range(len(words) - 12) if seen[tuple(words[k : k + 13])] < i for j in range(k, k + 13)}
-        kept = b" ".join(w for j, w in enumerate(words) if j not in gone)
-        assert tuple(got[i])[:4] == (i, len(words), len(gone), hashlib.sha256(kept).hexdigest())
+        kept = [w for j, w in enumerate(words) if j not in gone]
+        assert (got[i]["n_words"], got[i]["n_removed"], got[i]["kept_text"].encode().split()) == (len(words), len(gone), kept)
+        assert gone or got[i]["kept_text"] == (made_up_texts()[i] or "")
+        assert got[i]["row"].asDict() == {"doc_id": i, "lang": ["en", None][i % 2], "source": ["b", "a", None][i % 3], "n_chars": None, "size": "own"}
 
 
 @pytest.mark.parametrize("size", [100, 51])
 def test_removed_substrings_equal_brute_force(docs, size):
-    seen, got = set(), by_id(repeated_substrings.without_repeated_substrings(docs, size))
+    stamped = docs.withColumn("seen_at", F.lit("2024-05-06 07:08:09").cast("timestamp"))
+    seen, got = set(), {r["row"]["doc_id"]: r for r in repeated_substrings.without_repeated_substrings(stamped, size).collect()}
     for i, text in enumerate(made_up_texts()):
         data, gone = (text or "").encode(), set()
         for k in range(len(data) - size + 1):
@@ -69,7 +72,8 @@ def test_removed_substrings_equal_brute_force(docs, size):
             seen.add(piece)
         spans = sum(j - 1 not in gone for j in gone)
         kept = bytes(b for j, b in enumerate(data) if j not in gone)
-        assert tuple(got[i]) == (i, len(data), len(gone), spans, hashlib.sha256(kept).hexdigest())
+        assert tuple(got[i])[1:] == (len(data), len(gone), spans, kept)
+        assert got[i]["row"]["size"] == "own" and str(got[i]["row"]["seen_at"]) == "2024-05-06 07:08:09"
 
 
 def test_token_counts_equal_the_library(docs):
@@ -222,3 +226,15 @@ def test_pipeline_stages_keep_columns_and_take_empty_tables(spark, docs, tmp_pat
             out = stage(spark, rows, str(tmp_path))
             assert out.columns[: len(docs.columns)] == docs.columns
             out.count()
+
+
+def test_digests_are_those_of_the_kept_texts(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    passages = by_id(queries.documents_without_repeated_passages(spark, str(tmp_path)))
+    substrings = by_id(queries.documents_without_repeated_substrings(spark, str(tmp_path)))
+    for i, text in enumerate(made_up_texts()):
+        data = (text or "").encode()
+        if not passages[i]["n_removed"]:
+            assert passages[i]["kept_sha256"] == hashlib.sha256(b" ".join(data.split())).hexdigest()
+        if not substrings[i]["n_removed"]:
+            assert substrings[i]["kept_sha256"] == hashlib.sha256(data).hexdigest()
