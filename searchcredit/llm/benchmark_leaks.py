@@ -211,11 +211,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
         aligned.where(consistent)
         .groupBy("doc_id", "item_id")
         .agg(
-            F.sum(covered).alias("n_words"),
+            # Words of the item that stand in the document several times count once.
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("windows")))).alias("windows"),
             F.max("item_words").alias("item_words"),
             F.min(F.forall("values", lambda v: v["slots"] == v["got"])).alias("same_values"),
         )
-        .withColumn("n_words", F.least("n_words", "item_words"))
+        .withColumn("n_words", covered)
         .withColumn("share", F.col("n_words") / F.col("item_words"))
         .where((F.col("n_words") >= LEAKED_WORDS) | (F.col("share") >= LEAKED_SHARE))
         .select("doc_id", "item_id", "n_words", "share", "same_values")

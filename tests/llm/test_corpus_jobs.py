@@ -163,6 +163,16 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert benchmark_leaks.benchmark_leaks(texts, items.limit(0)).count() == 0
 
 
+def test_a_repeated_phrase_of_an_item_counts_once(spark):
+    item = "the old mill stands by the quiet river and every morning its heavy wheel turns slowly while grey herons wait for fish"
+    phrase = "the old mill stands by the quiet river"
+    rows = [(1, f"{phrase}. we went on. {phrase}! then again {phrase}"), (2, f"so {item} there")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = benchmark_leaks.benchmark_leaks(texts, items).collect()
+    assert [(r["doc_id"], r["n_words"], r["share"]) for r in got] == [(2, len(item.split()), 1.0)]
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(1)
     rows = [(i, f"s{i % 4}" if i % 5 else None, rng.randint(0, 300)) for i in range(900)]
