@@ -3,9 +3,9 @@
 Texts are brought to templates: words in lower case without punctuation, with
 typed placeholders for numbers, for names (capitalised words within a sentence)
 and for units after a number. Windows of template words are looked up by hash.
-Where an item and a document share windows, the values in the placeholders must
-map onto each other consistently: a question in which every 12 became a 15 is
-the same question, while a stray likeness of templates is not.
+Windows with the same values are copies. Where windows have other values, these
+must map onto each other consistently: a question in which every 12 became a 15
+is the same question, while a stray likeness of templates is not.
 """
 
 from __future__ import annotations
@@ -197,9 +197,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
         items.withColumnRenamed("id", "item_id"), "hash"
     )
     # Windows on one diagonal belong to one occurrence of the item.
+    place, replaced = F.struct("position", "size"), F.col("slots") != F.col("got")
     aligned = pairs.groupBy("doc_id", "item_id", (F.col("at") - F.col("position")).alias("diagonal")).agg(
-        F.array_sort(F.collect_set(F.struct("position", "size"))).alias("windows"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "got")))).alias("values"),
+        F.collect_set(F.when(~replaced, place)).alias("copied"),
+        F.collect_set(F.when(replaced, place)).alias("changed"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(replaced, F.arrays_zip("slots", "got"))))).alias("values"),
         F.max("n_words").alias("item_words"),
     )
     covered = F.expr(
@@ -208,13 +210,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     )
     consistent = F.size("values") == F.size(F.array_distinct("values.slots"))
     return (
-        aligned.where(consistent)
+        aligned.withColumn("changed", F.when(consistent, F.col("changed")).otherwise(F.array()))
+        .withColumn("windows", F.array_sort(F.array_union("copied", "changed")))
+        .where(F.size("windows") > 0)
         .groupBy("doc_id", "item_id")
         .agg(
             # Words of the item that stand in the document several times count once.
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("windows")))).alias("windows"),
             F.max("item_words").alias("item_words"),
-            F.min(F.forall("values", lambda v: v["slots"] == v["got"])).alias("same_values"),
+            F.min(F.size("changed") == 0).alias("same_values"),
         )
         .withColumn("n_words", covered)
         .withColumn("share", F.col("n_words") / F.col("item_words"))

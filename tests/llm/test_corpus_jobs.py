@@ -154,12 +154,13 @@ def test_near_copies_of_one_text_link_only_where_similar_enough(spark, monkeypat
 def test_leaks_with_other_numbers_and_names(spark):
     item = "A farmer named Anna sells 12 baskets of plums for 3 dollars each, how much does she earn with all 12 baskets?"
     changed = item.replace("Anna", "Berta").replace("12", "40").replace("3 dollars", "7 euros")
-    mixed = item.replace("12", "40", 1)  # the second 12 stays: not the same question
-    rows = [(1, "Before that. " + item), (2, "x y z. " + changed), (3, "Nothing of the kind stands in here."), (4, None), (5, ""), (6, mixed)]
+    mixed = item.replace("12", "40", 1)  # the second 12 stays, in 16 words that are copied as they are
+    first, second = "Of 12 red and 12 blue balls we lost some", "Of 30 red and 40 blue balls we lost some"  # no number maps onto two
+    rows = [(1, "Before that. " + item), (2, "x y z. " + changed), (3, "Nothing of the kind stands in here."), (4, None), (5, ""), (6, mixed), (8, second)]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
-    items = spark.createDataFrame([(7, item), (8, None), (9, "too short")], "item_id long, text string")
+    items = spark.createDataFrame([(7, item), (8, None), (9, "too short"), (10, first)], "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]): r["same_values"] for r in benchmark_leaks.benchmark_leaks(texts, items).collect()}
-    assert got == {(1, 7): True, (2, 7): False}
+    assert got == {(1, 7): True, (2, 7): False, (6, 7): False}
     assert benchmark_leaks.benchmark_leaks(texts, items.limit(0)).count() == 0
 
 
