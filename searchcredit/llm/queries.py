@@ -64,7 +64,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes all pages as web archives and tells what the archives hold."""
     path = new_scratch_path(spark, "archives")
     warc.write_warc(warc.with_revisits(_table(spark, tables_dir, "pages")), path)
-    held = warc.archived_payloads(warc.read_warc(spark, path))
+    held = warc.archived_payloads(warc.read_warc(spark, path, payload=False))
     page = lambda column: F.regexp_extract(column, r"page:(-?\d+)", 1).try_cast("long")
     return held.select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")

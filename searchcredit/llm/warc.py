@@ -2,8 +2,8 @@
 
 A payload longer than a chunk is written as a segmented record: a first record
 and continuation records. Reading gives a table of chunks, a row for each
-record identifier and chunk number with the digest so far, so neither side ever
-holds a large record as a whole.
+record identifier and chunk number with the chunk's bytes and the digest so far.
+A reading task holds one packed archive, and unpacks it chunk by chunk.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ CHUNK_BYTES = 1 << 20
 
 _CHUNKS = "record_id string, chunk int, record_type string, refers_to string, digest string, n_bytes long, running_digest string"
 
+# Chunks are handed to Spark in batches of at most so many rows, or little more than so many bytes.
+BATCH_ROWS = 5000
+BATCH_BYTES = 1 << 24
+
 
 def _base32(digests: pd.Series) -> pd.Series:
     return digests.map(lambda d: base64.b32encode(d).decode())
@@ -87,7 +91,7 @@ def write_warc(records: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES) ->
 class _Stream:
     """Bytes of a gzip file, unpacked as they are asked for."""
 
-    def __init__(self, packed: bytes, step: int = 1 << 16):
+    def __init__(self, packed: pa.Buffer, step: int = 1 << 16):
         self.packed, self.step, self.at = memoryview(packed), step, 0
         self.unpack, self.ready = zlib.decompressobj(31), b""
 
@@ -125,7 +129,7 @@ class _Stream:
         return piece
 
 
-def _records(packed: bytes, chunk_bytes: int) -> Iterator[tuple]:
+def _records(packed: pa.Buffer, chunk_bytes: int) -> Iterator[tuple]:
     stream, digest, number, origin, kind, refers, told = _Stream(packed), hashlib.sha1(), 0, None, None, None, None
     while not stream.ended():
         if not stream.line().startswith(b"WARC/"):
@@ -143,34 +147,40 @@ def _records(packed: bytes, chunk_bytes: int) -> Iterator[tuple]:
             told = fields.get("warc-payload-digest", "").removeprefix("sha1:")
         left = int(fields["content-length"])
         while left or not number:
-            size = 0
+            size, pieces = 0, []
             while left and size < chunk_bytes:
                 piece = stream.take(min(left, chunk_bytes - size))
                 digest.update(piece)
+                pieces.append(piece)
                 size, left = size + len(piece), left - len(piece)
-            yield origin, number, kind, refers, told, size, base64.b32encode(digest.digest()).decode()
+            yield origin, number, kind, refers, told, size, base64.b32encode(digest.digest()).decode(), b"".join(pieces)
             number += 1
 
 
-def read_warc(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Chunks of all records of the archives below ``path``, with the payload's digest up to each chunk."""
+def read_warc(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES, payload: bool = True) -> DataFrame:
+    """Chunks of all records of the archives below ``path``, with the payload's digest up to each chunk.
+
+    Column ``payload`` holds the chunk's bytes; those who need only sizes and
+    digests can leave it out. A revisit has no bytes of its own.
+    """
+    columns = _CHUNKS + ", payload binary" * payload
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [c.split()[0] for c in _CHUNKS.split(", ")]
         for batch in batches:
             for packed in batch.column("content"):
-                rows = []
-                for row in _records(packed.as_py(), chunk_bytes):
-                    rows.append(row)
-                    if len(rows) == 5000:
-                        yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema)
-                        rows = []
-                yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema)
-
-    kinds = {"string": pa.string(), "int": pa.int32(), "long": pa.int64()}
-    schema = pa.schema([(c.split()[0], kinds[c.split()[1]]) for c in _CHUNKS.split(", ")])
+                rows, held = [], 0
+                for row in _records(packed.as_buffer(), chunk_bytes):
+                    rows.append(dict(zip(schema.names, row)))
+                    held += len(row[-1]) * payload
+                    if len(rows) == BATCH_ROWS or held >= BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, held = [], 0
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    kinds = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    schema = pa.schema([(c.split()[0], kinds[c.split()[1]]) for c in columns.split(", ")])
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
-    return files.select("content").mapInArrow(run, _CHUNKS)
+    return files.select("content").mapInArrow(run, columns)
 
 
 def archived_payloads(chunks: DataFrame) -> DataFrame:

@@ -213,6 +213,11 @@ def test_archives_round_trip_in_chunks(spark, tmp_path):
     warc.write_warc(warc.with_revisits(table), path, chunk_bytes=100)
     chunks = warc.read_warc(spark, path, chunk_bytes=64)
     assert chunks.agg(F.max("n_bytes")).first()[0] <= 64
+    held = collections.defaultdict(bytes)
+    for r in chunks.where("record_type = 'response'").orderBy("record_id", "chunk").collect():
+        held[r["record_id"]] += r["payload"]
+    assert sorted(held.values()) == sorted(rows[i][2].encode() for i in (0, 1, 3, 6))
+    assert "payload" not in warc.read_warc(spark, path, payload=False).columns
     got = sorted((r["record_type"], r["payload_bytes"], r["payload_digest"]) for r in warc.archived_payloads(chunks).collect())
     sha = lambda t: base64.b32encode(hashlib.sha1((t or "").encode()).digest()).decode()
     kinds = ["response", "response", "revisit", "response", "revisit", "revisit", "response"]
