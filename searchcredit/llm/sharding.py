@@ -18,8 +18,8 @@ from searchcredit.llm.storage import stored
 SHARDS = 8
 ROUNDS = 4
 
-# A group of links moves as a whole up to this share of a shard's quota; larger ones move in parts.
-LARGEST_PART = 0.25
+# Groups of links beyond this share of a shard's quota settle first, and in parts if no shard has room for the whole.
+LARGEST_PART = 1 / 16
 
 # Rows are numbered in portions of about this many.
 PORTION_ROWS = 512
@@ -39,37 +39,47 @@ def text_keys(docs: DataFrame) -> DataFrame:
     )
 
 
-def _settled_parts(votes: DataFrame, quota: int, shards: int) -> DataFrame:
-    """The shard of each linked part, from the number of its rows that start in each shard.
+def _settled_parts(parts: DataFrame, room: list[int]) -> DataFrame:
+    """The shard of each part of the linked groups; takes the rows that it grants from ``room``.
 
-    In each round a part asks for the shard with most of its rows among those
-    with room. Requests are granted from large parts to small ones while the
-    quota lasts; what is refused asks again in the next round.
+    In each round the waiting parts of a group ask for one shard together: of
+    those with room for them all the one where most of the group starts, or else
+    the one with most room. Requests are granted from large groups to small ones
+    while the quota lasts, and a group that asked for enough room moves as a
+    whole or not at all. What is refused asks again in the next round.
     """
-    sizes = votes.groupBy("part").agg(F.sum("rows").alias("part_rows"))
-    waiting = stored(votes.join(sizes, "part"), "shard-votes")
-    room, granted = [quota] * shards, None
-    for _ in range(ROUNDS):
-        free = F.get(F.array(*(F.lit(r) for r in room)), F.col("shard"))
+    waiting, granted = parts, None
+    left = parts.agg(F.sum("part_rows")).first()[0] or 0
+    for turn_round in range(len(room) + ROUNDS):
+        free = [F.least(F.lit(r), F.col("_waiting")) for r in room]
+        wishes = [F.struct(f, F.col("votes")[s], F.lit(r), F.lit(s).alias("shard")) for s, (f, r) in enumerate(zip(free, room))]
+        wish = F.array_max(F.array(*(w.cast("struct<fits:long,votes:long,room:long,shard:int>") for w in wishes)))
+        whole = F.col("wish.fits") == F.col("_waiting")
         asked = (
-            waiting.where(free >= F.col("part_rows"))
-            .groupBy("part", "part_rows")
-            .agg(F.max_by("shard", F.struct("rows", -F.col("shard"))).alias("shard"))
-            .withColumn("turn", F.struct(-F.length(F.bin("part_rows")), F.pmod(F.xxhash64("part"), F.lit(1024)).alias("draw")))
+            waiting.withColumn("_waiting", F.sum("part_rows").over(Window.partitionBy("group")))
+            .withColumn("wish", wish)
+            .select(
+                "group", "part", "part_rows", F.col("wish.shard").alias("shard"), F.col("wish.room").alias("room"),
+                F.struct(
+                    -F.length(F.bin("_waiting")),
+                    F.pmod(F.xxhash64("group", F.lit(turn_round)), F.lit(1024)).alias("draw"),
+                    F.when(whole, F.lit(-1)).otherwise(F.col("part")).alias("part"),
+                ).alias("turn"),
+            )
         )
         asked = stored(asked, "shard-requests")
-        turns = asked.groupBy("shard", "turn").agg(F.sum("part_rows").alias("rows"))
+        turns = asked.groupBy("shard", "room", "turn").agg(F.sum("part_rows").alias("rows"))
         upto = F.sum("rows").over(Window.partitionBy("shard").orderBy("turn"))
-        open_turns = turns.withColumn("upto", upto).where(F.col("upto") <= free).select("shard", "turn")
-        won = stored(asked.join(open_turns, ["shard", "turn"]).select("part", "shard", "part_rows"), "shard-grants")
+        open_turns = turns.withColumn("upto", upto).where("upto <= room").select("shard", "turn")
+        won = stored(asked.join(open_turns, ["shard", "turn"]).select("group", "part", "shard", "part_rows"), "shard-grants")
         granted = won if granted is None else granted.unionByName(won)
-        loads = won.groupBy("shard").agg(F.sum("part_rows").alias("rows")).collect()  # one row per shard
-        if not loads:
-            break
-        for row in loads:
+        for row in won.groupBy("shard").agg(F.sum("part_rows").alias("rows")).collect():  # one row per shard
             room[row["shard"]] -= row["rows"]
-        waiting = stored(waiting.join(won.select("part"), "part", "left_anti"), "shard-waiting")
-    return granted.select("part", F.col("shard").alias("settled"))
+            left -= row["rows"]
+        if not left:
+            break
+        waiting = stored(waiting.join(won.select("group", "part"), ["group", "part"], "left_anti"), "shard-waiting")
+    return granted.select("group", "part", F.col("shard").alias("settled"))
 
 
 def balanced_shards(keyed: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -89,29 +99,32 @@ def balanced_shards(keyed: DataFrame, shards: int = SHARDS) -> DataFrame:
     for c in text:
         same &= F.col(c) == F.col(f"_{c}")
     draw = F.xxhash64("doc_id", "text_hash", F.lit(7))
-    part = F.xxhash64(*text, F.pmod(draw, F.ceil(F.col("_group_rows") / part_rows)))
+    part = F.pmod(draw, F.ceil(F.col("_group_rows") / part_rows)).cast("int")
     labelled = stored(
         keyed.join(groups, same, "left")
-        .withColumn("_part", F.when(F.col("_group_rows").isNotNull(), part))
+        .withColumn("_group", F.when(F.col("_group_rows").isNotNull(), F.xxhash64(*text)))
+        .withColumn("_part", part)
+        .withColumn("_large", F.col("_group_rows") > part_rows)
         .withColumn("_start", F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(shards)).cast("int"))
         .drop("_group_rows", *(f"_{c}" for c in text)),
         "shard-labels",
     )
-    votes = (
-        labelled.where("_part is not null")
-        .groupBy(F.col("_part").alias("part"), F.col("_start").alias("shard"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    settled = _settled_parts(votes, quotas[-1], shards)
+    linked = labelled.where("_group is not null")
+    starts = F.array(*(F.count_if(F.col("_start") == s) for s in range(shards)))
+    votes = linked.groupBy(F.col("_group").alias("group")).agg(starts.alias("votes"))
+    parts = linked.groupBy(F.col("_group").alias("group"), F.col("_part").alias("part"), "_large").agg(F.count(F.lit(1)).alias("part_rows"))
+    parts = stored(parts.join(votes, "group"), "shard-votes")
+    room = [quotas[-1]] * shards
+    settled = _settled_parts(parts.where("_large"), room).unionByName(_settled_parts(parts.where("not _large"), room))
 
     portions = max(total // (shards * PORTION_ROWS), 1)
     placed = stored(
-        labelled.join(settled, F.col("_part") == F.col("part"), "left")
+        labelled.join(settled, (F.col("_group") == F.col("group")) & (F.col("_part") == F.col("part")), "left")
         .withColumn("shard", F.coalesce("settled", "_start"))
         # Linked rows are numbered first, so that unlinked ones are what a full shard hands on.
         .withColumn("_loose", F.col("settled").isNull())
         .withColumn("_portion", F.pmod(draw, F.lit(portions)))
-        .drop("_part", "_start", "part", "settled"),
+        .drop("_group", "_part", "_large", "_start", "group", "part", "settled"),
         "shard-places",
     )
     counts = placed.groupBy("shard", "_loose", "_portion").agg(F.count(F.lit(1)).alias("rows"))

@@ -203,6 +203,14 @@ def test_shards_are_even_and_keep_equal_texts(spark):
         if r["text"] and r["text"].startswith("text"):
             pairs[r["text"]].add(r["shard"])
     assert sum(len(s) > 1 for s in pairs.values()) <= 0.05 * len(pairs)
+    assert len({r["shard"] for r in got if r["text"] == "same"}) == 3  # a third of all rows
+
+
+def test_a_text_of_a_tenth_of_all_rows_stays_in_one_shard(spark):
+    rows = [(i, f"common {i % 10}" if i % 10 < 2 else f"alone {i}") for i in range(1600)]
+    got = sharding.sharded(spark.createDataFrame(rows, "doc_id long, text string"), 8).collect()
+    for text in ("common 0", "common 1"):
+        assert len({r["shard"] for r in got if r["text"] == text}) == 1
 
 
 def test_archives_round_trip_in_chunks(spark, tmp_path):
