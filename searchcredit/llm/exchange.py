@@ -112,3 +112,19 @@ def document_numbers(table: pa.Table) -> np.ndarray:
 def run_heads(values: np.ndarray) -> np.ndarray:
     """Where runs of equal values begin."""
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if values.size else np.zeros(0, np.int64)
+
+
+def held_earlier(packets: list[Packet]) -> Iterator[Packet]:
+    """Answers each group with its hashes that a document of another group with a smaller id holds."""
+    hashes = [np.frombuffer(p[2], np.uint64) for p in packets]
+    whole, ids = np.concatenate(hashes), np.concatenate([from_planes(p[3]) for p in packets])
+    order = np.argsort(whole, kind="stable")
+    heads = run_heads(whole[order])
+    least = np.empty(whole.size, np.int64)
+    least[order] = np.repeat(np.minimum.reduceat(ids[order], heads), np.diff(np.append(heads, whole.size)))
+    late, start = least < ids, 0
+    for packet, own in zip(packets, hashes):
+        hits = own[late[start : start + own.size]]
+        start += own.size
+        if hits.size:
+            yield packet[0], packet[1], hits.tobytes(), b"", b""

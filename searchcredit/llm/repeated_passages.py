@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from searchcredit.llm.exchange import (
-    Packet, answer, ask, ask_again, by_bucket, conclude, document_numbers, from_planes, planes, run_heads, text_groups,
+    Packet, answer, ask, ask_again, by_bucket, conclude, document_numbers, from_planes, held_earlier, planes, run_heads, text_groups,
 )
 from searchcredit.llm.words import Words, grams, slices
 
@@ -126,22 +126,6 @@ def _extended(block: int, size: int, buckets: int):
     return question
 
 
-def _held_earlier(packets: list[Packet]) -> Iterator[Packet]:
-    """Answers each group with its passages that a document of another group with a smaller id holds."""
-    hashes = [np.frombuffer(p[2], np.uint64) for p in packets]
-    whole, ids = np.concatenate(hashes), np.concatenate([from_planes(p[3]) for p in packets])
-    order = np.argsort(whole, kind="stable")
-    heads = run_heads(whole[order])
-    least = np.empty(whole.size, np.int64)
-    least[order] = np.repeat(np.minimum.reduceat(ids[order], heads), np.diff(np.append(heads, whole.size)))
-    late, start = least < ids, 0
-    for packet, own in zip(packets, hashes):
-        hits = own[late[start : start + own.size]]
-        start += own.size
-        if hits.size:
-            yield packet[0], packet[1], hits.tobytes(), b"", b""
-
-
 def _cleaned(size: int):
     def result(table: pa.Table, told: list[Packet]) -> list[pa.Array]:
         group = _Group(table)
@@ -183,5 +167,5 @@ def without_repeated_passages(docs: DataFrame, size: int = PASSAGE_WORDS) -> Dat
     block = (size + 1) // 2  # any passage then holds a whole block, wherever the blocks begin
     groups, buckets = text_groups(docs)
     hits = answer(ask(groups, _probes(block, buckets)), _shared_blocks)
-    late = answer(ask_again(groups, hits, _extended(block, size, buckets)), _held_earlier)
+    late = answer(ask_again(groups, hits, _extended(block, size, buckets)), held_earlier)
     return conclude(groups, late, _cleaned(size), "n_words long, n_removed long, kept_text string")

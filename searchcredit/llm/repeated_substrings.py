@@ -11,6 +11,10 @@ applications" (Bioinformatics 2014). Each round makes
 the prefix by which suffixes are in order longer, without sorting them anew, and
 those with the whole prefix in common end up next to each other. All
 windows of such an interval but the earliest are repeats.
+
+A short string that very many groups hold would fill one bucket with the texts
+around it. Windows with such a smallest hash are dealt out by their own hash
+instead, of which each group sends one entry.
 """
 
 from __future__ import annotations
@@ -20,18 +24,26 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from searchcredit.llm.exchange import (
-    Packet, answer, ask, ask_again, by_bucket, conclude, document_numbers, from_planes, planes, run_heads, text_groups,
+    Packet, answer, ask, ask_again, by_bucket, conclude, document_numbers, from_planes, held_earlier, planes, run_heads, text_groups,
 )
+from searchcredit.llm.storage import stored
 from searchcredit.llm.words import prefix_hash, span_hash, utf8
 
 REPEAT_BYTES = 100
 SEED_BYTES = 40
 
+# Windows whose seed more groups hold than this are compared by their own hashes.
+COMMON_GROUPS = 64
+
 # Bits that hold a place in a group of texts beside the upper bits of a hash.
 _PLACE_BITS = 24
 
+# Mark answers about seeds and about single windows among those about spans.
+_SEEDS, _WINDOWS = b"s", b"w"
+
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     count, span, least = values.size - width + 1, 1, values
@@ -73,6 +85,13 @@ class _Stretches:
         last = most - (sliding_minimum(hashes | (most - places), self.windows)[self.start + self.count - 1] & most)
         return first != last
 
+    def of_common_seeds(self, told: list[Packet], buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which stretches have a common seed, and the place and hash of each of their windows."""
+        common = np.isin(_short(self.seed, buckets), _told_seeds(told, common=True))
+        count = self.count[common]
+        at = np.repeat(self.start[common] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return common, at, span_hash(self.prefix, at, at + self.windows + self.width - 1)
+
     def first_copies(self) -> np.ndarray:
         """Whether a stretch is the earliest among equal ones of the group."""
         order = np.lexsort((self.start, self.ids[self.text], self.hash))
@@ -85,6 +104,15 @@ def _short(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes % np.uint64(buckets)) << np.uint64(32) | hashes >> np.uint64(32)
 
 
+def _told_seeds(told: list[Packet], common: bool) -> np.ndarray:
+    """Seeds that other groups hold too: the common ones or the others."""
+    known = [np.zeros(0, np.uint64)]
+    for bucket, _, seeds, marks, _ in told:
+        own = np.frombuffer(seeds, np.uint32).astype(np.uint64) | np.uint64(bucket << 32)
+        known.append(own[np.frombuffer(marks, bool) == common])
+    return np.concatenate(known)
+
+
 def _seeds(size: int, seed: int, buckets: int):
     def question(table: pa.Table) -> Iterator[Packet]:
         own, keys = table.column("grp")[0].as_py(), np.unique(_short(_Stretches(table, size, seed).seed, buckets))
@@ -94,25 +122,43 @@ def _seeds(size: int, seed: int, buckets: int):
     return question
 
 
-def _seen_elsewhere(packets: list[Packet]) -> Iterator[Packet]:
-    keys = [np.frombuffer(p[2], np.uint32) for p in packets]
-    whole = np.sort(np.concatenate(keys))
-    again = np.unique(whole[1:][whole[1:] == whole[:-1]])
-    for packet, own in zip(packets, keys):
-        hits = own[np.isin(own, again)]
-        if hits.size:
-            yield packet[0], packet[1], hits.tobytes(), b"", b""
+def _seen_elsewhere(common_groups: int):
+    def reply(packets: list[Packet]) -> Iterator[Packet]:
+        keys = [np.frombuffer(p[2], np.uint32) for p in packets]
+        seeds, times = np.unique(np.concatenate(keys), return_counts=True)
+        again, common = seeds[times > 1], seeds[times > common_groups]
+        for packet, own in zip(packets, keys):
+            hits = own[np.isin(own, again)]
+            if hits.size:
+                yield packet[0], packet[1], hits.tobytes(), np.isin(hits, common).tobytes(), b""
+
+    return reply
+
+
+def _common_windows(size: int, seed: int, buckets: int):
+    def question(table: pa.Table, told: list[Packet]) -> Iterator[Packet]:
+        found, own = _Stretches(table, size, seed), table.column("grp")[0].as_py()
+        _, at, hashes = found.of_common_seeds(told, buckets)
+        ids = found.ids[np.searchsorted(found.offsets, at, side="right") - 1]
+        order = np.lexsort((ids, hashes, hashes % np.uint64(buckets)))
+        hashes, ids = hashes[order], ids[order]
+        heads = run_heads(hashes)
+        hashes, ids = hashes[heads], ids[heads]
+        for bucket, part in by_bucket(hashes % np.uint64(buckets)):
+            yield bucket, own, hashes[part].tobytes(), planes(ids[part]), b""
+
+    return question
 
 
 def _repeating(size: int, seed: int, buckets: int):
     def question(table: pa.Table, told: list[Packet]) -> Iterator[Packet]:
         found, own = _Stretches(table, size, seed), table.column("grp")[0].as_py()
         keys = _short(found.seed, buckets)
-        known = [np.frombuffer(p[2], np.uint32).astype(np.uint64) | np.uint64(p[0] << 32) for p in told]
-        wanted = np.isin(keys, np.concatenate(known)) if known else np.zeros(keys.size, bool)
+        wanted = np.isin(keys, _told_seeds(told, common=False))
         _, inverse, times = np.unique(keys, return_inverse=True, return_counts=True)
         twice = found.hold_seed_twice()
         wanted |= (times[inverse] > 1) | twice
+        wanted &= ~np.isin(keys, _told_seeds(told, common=True))
         chosen = np.flatnonzero(wanted & found.first_copies())
         chosen = chosen[np.argsort(keys[chosen] >> np.uint64(32), kind="stable")]
         data = found.data
@@ -204,12 +250,19 @@ def _repeats(size: int):
     return reply
 
 
-def _cleaned(size: int, seed: int):
+def _cleaned(size: int, seed: int, buckets: int):
     def result(table: pa.Table, told: list[Packet]) -> list[pa.Array]:
         found = _Stretches(table, size, seed)
-        copies = ~found.first_copies()
-        start = np.concatenate([found.start[copies], *(from_planes(p[2]) for p in told)])
-        count = np.concatenate([found.count[copies], *(from_planes(p[3]) for p in told)])
+        seeds, windows, spans = ([p for p in told if p[4] == kind] for kind in (_SEEDS, _WINDOWS, b""))
+        common, at, hashes = found.of_common_seeds(seeds, buckets)
+        late = np.isin(hashes, np.concatenate([np.frombuffer(p[2], np.uint64) for p in windows])) if windows else np.zeros(at.size, bool)
+        order = np.lexsort((at, found.ids[np.searchsorted(found.offsets, at, side="right") - 1], hashes))
+        again = np.ones(at.size, bool)
+        again[order[run_heads(hashes[order])]] = False
+        at = at[late | again]
+        copies = ~found.first_copies() & ~common
+        start = np.concatenate([at, found.start[copies], *(from_planes(p[2]) for p in spans)])
+        count = np.concatenate([np.ones(at.size, np.int64), found.count[copies], *(from_planes(p[3]) for p in spans)])
         edges = np.zeros(found.data.size + 1, np.int32)
         np.add.at(edges, start, 1)
         np.add.at(edges, start + count + size - 1, -1)
@@ -230,7 +283,9 @@ def _cleaned(size: int, seed: int):
     return result
 
 
-def without_repeated_substrings(docs: DataFrame, size: int = REPEAT_BYTES, seed: int = SEED_BYTES) -> DataFrame:
+def without_repeated_substrings(
+    docs: DataFrame, size: int = REPEAT_BYTES, seed: int = SEED_BYTES, common_groups: int = COMMON_GROUPS
+) -> DataFrame:
     """``row``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_text`` of each document.
 
     ``row`` holds the caller's columns other than ``text``. ``kept_text`` is
@@ -243,6 +298,8 @@ def without_repeated_substrings(docs: DataFrame, size: int = REPEAT_BYTES, seed:
     empty result.
     """
     groups, buckets = text_groups(docs)
-    again = answer(ask(groups, _seeds(size, seed, buckets)), _seen_elsewhere)
+    again = stored(answer(ask(groups, _seeds(size, seed, buckets)), _seen_elsewhere(common_groups)), "repeated-seeds")
     late = answer(ask_again(groups, again, _repeating(size, seed, buckets)), _repeats(size))
-    return conclude(groups, late, _cleaned(size, seed), "n_bytes long, n_removed long, n_spans long, kept_text binary")
+    windows = answer(ask_again(groups, again, _common_windows(size, seed, buckets)), held_earlier)
+    told = late.unionByName(again.withColumn("c", F.lit(_SEEDS))).unionByName(windows.withColumn("c", F.lit(_WINDOWS)))
+    return conclude(groups, told, _cleaned(size, seed, buckets), "n_bytes long, n_removed long, n_spans long, kept_text binary")

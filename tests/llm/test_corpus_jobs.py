@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from searchcredit.llm import (
-    benchmark_leaks, licenses, mixing, near_duplicates, quality, queries, repeated_passages, repeated_substrings, sharding, tokens, warc,
+    benchmark_leaks, exchange, licenses, mixing, near_duplicates, quality, queries, repeated_passages, repeated_substrings, sharding, tokens, warc,
 )
 from searchcredit.llm.rows import likely_among
 
@@ -76,6 +76,26 @@ def test_removed_substrings_equal_brute_force(docs, size):
         assert got[i]["row"]["size"] == "own" and str(got[i]["row"]["seen_at"]) == "2024-05-06 07:08:09"
 
 
+def test_a_common_string_is_not_sent_to_one_bucket(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "GROUP_BYTES", 1000)
+    rng = random.Random(3)
+    own = lambda: "".join(rng.choice("abcdefgh ") for _ in range(150))
+    passage = own()
+    texts = [own() + passage + own() for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sent, ask_again = [], exchange.ask_again
+    monkeypatch.setattr(repeated_substrings, "ask_again", lambda *a: sent.append(ask_again(*a)) or sent[-1])
+    seen = set()
+    got = {r["row"]["doc_id"]: r["kept_text"] for r in repeated_substrings.without_repeated_substrings(docs, common_groups=4).collect()}
+    for i, text in enumerate(texts):
+        pieces = [text[k : k + 100] for k in range(len(text) - 99)]
+        gone = {j for k, piece in enumerate(pieces) if piece in seen for j in range(k, k + 100)}
+        seen.update(pieces)
+        assert got[i].decode() == "".join(c for j, c in enumerate(text) if j not in gone)
+    loads = sent[0].groupBy("bucket").agg(F.sum(F.octet_length("c")).alias("load"))
+    assert (loads.agg(F.max("load")).first()[0] or 0) < 1000
+
+
 def test_token_counts_equal_the_library(docs):
     from tokenizers import Tokenizer
 
