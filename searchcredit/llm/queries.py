@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchcredit.llm import benchmark_leaks as leaks
-from searchcredit.llm import licenses, mixing, near_duplicates, quality, repeated_passages, repeated_substrings, sharding, tokens, warc
+from searchcredit.llm import (
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_passages,
+    repeated_substrings,
+    sharding,
+    tokens,
+    url_filters,
+    warc,
+)
 from searchcredit.session import new_scratch_path
 
 
@@ -91,3 +102,9 @@ def documents_without_repeated_substrings(spark: SparkSession, tables_dir: str)
     return repeated_substrings.without_repeated_substrings(docs).select(
         "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the address of each page lets it into the corpus."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filters.with_url_verdicts(pages).select("row.page_id", "host", "path", "rule", "verdict", "strict_terms", "soft_terms")
