@@ -24,12 +24,6 @@ def parse_args(argv=None) -> argparse.Namespace:
     report.add_argument("--run-date", type=dt.date.fromisoformat, default=None, help="date in the file name")
     report.add_argument("--registry", default=None, help="parquet engine registry (se_domain, query_param)")
     report.add_argument("--master", default=None, help="Spark master, e.g. local[*]")
-    report.add_argument(
-        "--multiline",
-        action=argparse.BooleanOptionalAction,
-        default=True,
-        help="fields may hold quoted line breaks; without them, large files can be split",
-    )
     return parser.parse_args(argv)
 
 
@@ -42,9 +36,7 @@ def main(argv=None) -> int:
     spark = build_session("searchcredit-report", master=args.master)
     try:
         registry = spark.read.parquet(args.registry) if args.registry else None
-        path, report = run_report_job(
-            spark, args.input, args.output_dir, args.run_date, registry, args.multiline
-        )
+        path, report = run_report_job(spark, args.input, args.output_dir, args.run_date, registry)
     except Exception as exc:
         print(f"error: {exc}", file=sys.stderr)
         return 1

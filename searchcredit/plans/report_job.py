@@ -21,14 +21,14 @@ def report_of_files(
     spark: SparkSession,
     input_path: str,
     registry: DataFrame | None = None,
-    multiline: bool = True,
 ) -> DataFrame:
     """The keyword revenue report of a hit file or a folder of hit files (one scope).
 
-    Raises ``FileNotFoundError`` for a missing path and ``MissingColumnsError``
-    when a file's header lacks a required column.
+    Raises ``FileNotFoundError`` for a missing path, ``MissingColumnsError``
+    when a file's header lacks a required column, and ``ValueError`` for other
+    faults of a file.
     """
-    hits = load_hit_files(spark, input_path, multiline=multiline)
+    hits = load_hit_files(spark, input_path)
     engines = registry if registry is not None else default_registry(spark)
     return report_rows(pipeline.keyword_totals(hits, engines))
 
@@ -39,10 +39,9 @@ def run_report_job(
     output_dir: str,
     run_date: dt.date | None = None,
     registry: DataFrame | None = None,
-    multiline: bool = True,
 ) -> tuple[str, DataFrame]:
     """Computes the report of ``input_path`` and writes it into ``output_dir``; returns (path, report)."""
-    report = report_of_files(spark, input_path, registry, multiline)
+    report = report_of_files(spark, input_path, registry)
     path = write_report_tsv(report, output_dir, run_date)
     return path, report
 

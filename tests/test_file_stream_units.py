@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 import os
 import tempfile
+import threading
 
 import pytest
 
+from searchcredit.plans.report_job import run_report_job
 from searchcredit.schema import HIT_COLUMNS
 from searchcredit.streaming import file_reports
 from searchcredit.streaming.file_reports import (
@@ -70,13 +72,14 @@ def test_restart_midway_through_archiving_keeps_every_file(spark, tmp_path, monk
     os.utime(raw / "old.tsv", (1_000_000_000, 1_000_000_000))
     (raw / "long.tsv").write_text(_sale(99).rstrip("\n") + "\tsurplus\n")
     root = str(tmp_path)
-    moved = []
+    moved, one_at_a_time = [], threading.Lock()
 
     def stop_after_two(spark, landing, rel, where):
-        if len(moved) == 2:
-            raise RuntimeError("stopped")
-        moved.append(rel)
-        return archive_input(spark, landing, rel, where)
+        with one_at_a_time:
+            if len(moved) == 2:
+                raise RuntimeError("stopped")
+            moved.append(rel)
+            return archive_input(spark, landing, rel, where)
 
     with monkeypatch.context() as patch:
         patch.setattr(file_reports, "archive_input", stop_after_two)
@@ -93,3 +96,23 @@ def test_restart_midway_through_archiving_keeps_every_file(spark, tmp_path, monk
     assert sorted(reports.values()) == ["10.00", "11.00", "12.00", "13.00"]
     places = {r["source_file"]: r["place"] for r in landed_files(spark, root).collect()}
     assert places == dict.fromkeys(good, "archive") | {"raw/long.tsv": "raw"}
+
+
+def test_reports_are_whole_under_a_limit_of_rows_per_file(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    hits = [dict.fromkeys(HIT_COLUMNS, "") | {
+        "hit_time_gmt": "1767225600", "ip": f"198.51.100.{i}", "event_list": "1", "product_list": f"Camping;Stove;1;{i + 1};",
+        "referrer": f"http://www.bing.com/search?q=stove{i}",
+    } for i in range(5)]  # made-up purchases
+    text = "\t".join(HIT_COLUMNS) + "\n" + "".join("\t".join(h.values()) + "\n" for h in hits)
+    (tmp_path / "raw" / "a+b %25 é.tsv").write_text(text)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "2")
+    try:
+        path, _ = run_report_job(spark, str(tmp_path / "raw"), str(tmp_path))
+        FileReportStream(spark, str(tmp_path), f"{tmp_path}/checkpoint").run_available()
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    with open(path) as report:
+        assert len(report.readlines()) == 6
+    reports = published_reports(spark, str(tmp_path)).collect()
+    assert [r["source_file"] for r in reports] == ["raw/a+b %25 é.tsv"] * 5
