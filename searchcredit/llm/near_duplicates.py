@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchcredit.llm.rows import likely_among
+from searchcredit.llm.rows import ROW, likely_among, numbered_rows
 from searchcredit.llm.storage import stored
 from searchcredit.llm.words import Words, grams, mix, slices
 from searchcredit.operators.components import connected_components
@@ -200,15 +200,27 @@ def near_duplicate_classes(
     pair: each text is compared with the group's most typical text, and only
     texts that this leaves in different classes are compared with each other.
 
-    Null texts and texts without a word are equal to each other only within
-    their kind. Rows that repeat a doc_id share its class. A null doc_id has a
-    null class. An empty table gives an empty result.
+    Rows are told apart by themselves, not by ``doc_id``: rows that repeat an id
+    or have none are classed by their own texts. A class in which no row has an
+    id has a null ``class_id``. Texts without a word are equal only if they are
+    the same; a null text is a class of its own. Long texts are signed whole. An
+    empty table gives an empty result.
+    """
+    numbered = numbered_rows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "texts")
+    return row_classes(numbered, similarity, bands, rows).select("doc_id", "class_id", "n_links")
+
+
+def row_classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """Like :func:`near_duplicate_classes`, with the number and fate of each row.
+
+    ``docs`` comes from :func:`~searchcredit.llm.rows.numbered_rows`. Returns
+    ``_row``, ``doc_id``, ``class_id``, ``n_links`` and ``kept``, which is true for one
+    row of each class: that with the smallest ``doc_id``.
     """
     text = F.col("text")
-    keyed = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), text, F.unhex(F.md5(text.cast("binary"))).alias("digest")
-    )
+    keyed = docs.select(F.col(ROW).alias("doc_id"), text, F.unhex(F.md5(text.cast("binary"))).alias("digest"))
     signed = stored(keyed.mapInArrow(_with_bands(bands, rows), "doc_id long, digest binary, bands array<long>"), "signatures")
+    docs, own_ids = keyed, docs.select(F.col(ROW).alias("doc_id"), F.col("doc_id").cast("long").alias("own_id"))
     first = signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("text_id"))
     first = stored(first, "distinct-texts")
 
@@ -275,17 +287,28 @@ def near_duplicate_classes(
 
     ends = links.select(F.explode(F.array("src", "dst")).alias("text_id"))
     counts = ends.groupBy("text_id").agg(F.count(F.lit(1)).alias("n_links"))
+    # The least id of a class, and the row that has it.
+    identified = signed.select("doc_id", "digest").join(own_ids, "doc_id")
+    order = F.struct(F.col("own_id").isNull().alias("unknown"), "own_id", F.col("doc_id").alias("row"))
+    texts = (
+        identified.where("digest is not null")
+        .groupBy("digest")
+        .agg(F.min(order).alias("least"))
+        .join(first, "digest")
+        .join(classes.select(F.col("node").alias("text_id"), "component"), "text_id", "left")
+        .select("digest", "text_id", "least", F.coalesce("component", "text_id").alias("component"))
+    )
+    least = texts.groupBy("component").agg(F.min("least").alias("least"))
     named = (
-        first.join(classes.select(F.col("node").alias("text_id"), "component"), "text_id", "left")
+        texts.drop("least")
+        .join(least, "component")
         .join(counts, "text_id", "left")
-        .select("digest", F.coalesce("component", "text_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select("digest", "least", F.coalesce("n_links", F.lit(0)).alias("n_links"))
     )
-    return (
-        signed.select("doc_id", "digest")
-        .join(named, "digest", "left")
-        .select(
-            "doc_id",
-            F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id"),
-            F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        )
+    return identified.join(named, "digest", "left").select(
+        F.col("doc_id").alias(ROW),
+        F.col("own_id").alias("doc_id"),
+        F.when(F.col("digest").isNull(), F.col("own_id")).otherwise(F.col("least.own_id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        (F.col("digest").isNull() | (F.col("least.row") == F.col("doc_id"))).alias("kept"),
     )

@@ -24,8 +24,11 @@ MARGINS = {"symbol_rate": 0.15, "capital_rate": 0.25, "repeated_word_rate": 0.35
 # A measure is out of range beyond the upper quartile plus so many times the distance between the quartiles.
 SPREADS = 4.0
 
-# Groups of fewer documents are judged by the thresholds of their language, from merged sketches.
-LEAST_GROUP = 200
+# A group counts for itself as much as for its language when it has this many documents, and more the larger it is.
+EVEN_GROUP = 200
+
+# With more bits for a window's position, too few would be left for its hash in one number.
+MOST_POSITION_BITS = 16
 
 
 def split_words(text: Column) -> Column:
@@ -46,7 +49,7 @@ def text_counts(docs: DataFrame, text: str = "text", least_words: int = 50, most
     ``n_repeat_words`` counts the words within three-word windows that stand in
     the text twice or more. To find them, each window's hash and position are
     packed into one number, and equal hashes are neighbours once these are
-    sorted. ``base_failed`` marks texts of fewer than ``least_words`` words or
+    sorted; very long texts keep both numbers apart. ``base_failed`` marks texts of fewer than ``least_words`` words or
     with more than ``most_repeated`` of them in repeated windows.
     """
     value = F.coalesce(F.col(text), F.lit(""))
@@ -58,10 +61,18 @@ def text_counts(docs: DataFrame, text: str = "text", least_words: int = 50, most
         .withColumn(
             "_windows",
             F.expr(
-                "if(n_words < 3, cast(array() as array<bigint>), array_sort(transform(sequence(0, cast(n_words as int) - 3), "
+                f"if(n_words < 3 or _bits > {MOST_POSITION_BITS}, cast(array() as array<bigint>), "
+                "array_sort(transform(sequence(0, cast(n_words as int) - 3), "
                 "i -> shiftleft(xxhash64(get(_words, i), get(_words, i + 1), get(_words, i + 2)), _bits) | i)))"
             ),
         )
+        .withColumn(
+            "_long_windows",
+            F.expr(
+                f"if(_bits > {MOST_POSITION_BITS}, array_sort(transform(sequence(0, cast(n_words as int) - 3), "
+                "i -> struct(xxhash64(get(_words, i), get(_words, i + 1), get(_words, i + 2)) as hash, cast(i as bigint) as at))), null)"
+            ),
+        )
         .withColumn("_lines", lines)
         .withColumn("word_chars", _without(F.col("_text"), SPACES).cast("long"))
         .withColumn("n_symbols", (F.length("_text") - _without(F.col("_text"), SYMBOLS)).cast("long"))
@@ -74,16 +85,20 @@ def text_counts(docs: DataFrame, text: str = "text", least_words: int = 50, most
         "coalesce(shiftright(get(_windows, i + 1), _bits) = shiftright(w, _bits), false)), "
         "w -> w & (shiftleft(1L, _bits) - 1)))"
     )
+    long_repeated = F.expr(
+        "array_sort(transform(filter(_long_windows, (w, i) -> coalesce(get(_long_windows, i - 1).hash = w.hash, false) "
+        "or coalesce(get(_long_windows, i + 1).hash = w.hash, false)), w -> w.at))"
+    )
     covered = F.expr(
         "aggregate(_repeated, struct(0L as words, 0L as next), "
         "(s, at) -> struct(s.words + at + 3 - greatest(at, s.next) as words, at + 3 as next), s -> s.words)"
     )
     return (
-        out.withColumn("_repeated", repeated)
+        out.withColumn("_repeated", F.when(F.col("_long_windows").isNotNull(), long_repeated).otherwise(repeated))
         .withColumn("n_repeat_words", covered)
         .withColumn("n_lines", F.size("_lines").cast("long"))
         .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-        .drop("_bits", "_windows", "_lines", "_repeated")
+        .drop("_bits", "_windows", "_long_windows", "_lines", "_repeated")
         .withColumn(
             "base_failed",
             (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words")),
@@ -107,10 +122,13 @@ def adaptive_thresholds(
     source: str = "source",
     margins: dict[str, float] = MARGINS,
     spreads: float = SPREADS,
-    least_group: int = LEAST_GROUP,
+    even_group: int = EVEN_GROUP,
 ) -> DataFrame:
     """One row per language and source with the highest value of each measure that still passes.
 
+    Quartiles are those of the group and of its whole language, weighed by the
+    number of documents in the group, so that a small source is judged by its
+    language and none changes its thresholds at once as it grows.
     Sketches are built in part before the shuffle, so a source that holds much
     of the corpus is one small row from each task. Documents that fail the base
     rules don't take part.
@@ -128,8 +146,9 @@ def adaptive_thresholds(
     chosen = groups.join(whole, F.col("_language").eqNullSafe(F.col("_whole")))
 
     def limit(name: str) -> Column:
-        sketch = F.when(F.col("_docs") < least_group, F.col(f"_all_{name}")).otherwise(F.col(name))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        own = F.col("_docs") / (F.col("_docs") + even_group)
+        quantile = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+        low, high = (own * quantile(name, q) + (1 - own) * quantile(f"_all_{name}", q) for q in (0.25, 0.75))
         return high + F.greatest(F.lit(spreads) * (high - low), F.lit(margins[name]))
 
     return chosen.select("_language", "_source", *(limit(k).alias(f"most_{k}") for k in measures))

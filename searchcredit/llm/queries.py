@@ -44,7 +44,7 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of each document: equal row counts, equal texts together."""
-    keyed = sharding.text_keys(_table(spark, tables_dir, "documents")).drop("text", "lang", "source", "n_chars")
+    keyed = sharding.text_keys(_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
     placed = sharding.balanced_shards(sharding.stored(keyed, "text-keys"))
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")

@@ -85,10 +85,11 @@ def _settled_parts(parts: DataFrame, room: list[int]) -> DataFrame:
 def balanced_shards(keyed: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Adds ``shard`` and ``slot`` (numbered from 0 in each shard) to rows of :func:`text_keys`.
 
-    Shards differ by one row at most. Other columns are carried along. Null
+    Shards differ by one row at most. Only the columns that :func:`text_keys` adds and ``doc_id`` are returned. Null
     and repeated ids are rows like any others; with fewer rows than shards some
     shards stay empty.
     """
+    keyed = keyed.select(*_KEY)
     total = keyed.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
     text = ["text_hash", "size", "text_crc32"]

@@ -282,3 +282,67 @@ def test_digests_are_those_of_the_kept_texts(spark, docs, tmp_path):
             assert passages[i]["kept_sha256"] == hashlib.sha256(b" ".join(data.split())).hexdigest()
         if not substrings[i]["n_removed"]:
             assert substrings[i]["kept_sha256"] == hashlib.sha256(data).hexdigest()
+
+
+def test_near_duplicates_of_rows_without_unique_ids(spark):
+    """Made-up texts whose ids are small integers, repeat or are missing."""
+    texts = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(6)]
+    near = [text + " end" for text in texts]
+    rows = [(i, text) for i, text in enumerate(texts)] + [(10 + i, text) for i, text in enumerate(near)]
+    got = by_id(near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id int, text string")))
+    assert {i: r["class_id"] for i, r in got.items()} == {i: i % 10 for i in got}
+
+    rows = [(2, texts[0]), (5, texts[0]), (5, texts[1]), (None, near[2]), (7, texts[2]), (None, texts[3]), (None, texts[3]), (None, None)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r["doc_id"] or -1, r["class_id"] or -1) for r in found) == [(-1, -1)] * 3 + [(-1, 7), (2, 2), (5, 2), (5, 5), (7, 7)]
+
+
+def test_pipeline_decides_by_row(spark, tmp_path):
+    """Made-up documents: one of each class stays, and every leaked one goes, whatever their ids."""
+    item = "the old mill stands by the quiet river and every morning its heavy wheel turns slowly while grey herons wait for fish"
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(6)]
+    rows = [(2, texts[0]), (5, texts[0]), (5, texts[1]), (None, texts[2]), (None, texts[2]), (8, texts[2] + " end"), (5, texts[3]), (5, texts[3])]
+    leaked = [(None, f"{item} one"), (5, f"so {texts[4]} {item}")]
+    for kind in ("int", "long"):
+        schema = f"doc_id {kind}, text string, _row string, lang string, source string"
+        docs = spark.createDataFrame([(*row, "own", "en", "a") for row in rows + leaked], schema)
+        kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path))
+        assert kept.dtypes == docs.dtypes and {r["_row"] for r in kept.collect()} == {"own"}
+        expected = [(-1, leaked[0][1]), (2, texts[0]), (5, texts[1]), (5, texts[3]), (5, leaked[1][1]), (8, texts[2] + " end")]
+        assert sorted((r["doc_id"] or -1, r["text"]) for r in kept.collect()) == sorted(expected)
+        clean = corpus_pipeline.leave_out_benchmark(spark, kept, str(tmp_path))
+        assert sorted(r["doc_id"] for r in clean.collect()) == [2, 5, 5, 8]
+
+
+def test_long_text_of_different_words_repeats_nothing(spark):
+    words = 3_000_000
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(words)), lambda i: i.cast("string")), " ")
+    docs = spark.range(1).select(text.alias("text")).union(spark.range(1).select(F.concat(text, F.lit(" 7 8 9 10"))))
+    got = quality.text_counts(docs).select("n_words", "n_repeat_words").collect()
+    assert sorted(map(tuple, got)) == [(words, 0), (words + 4, 8)]
+
+
+def test_thresholds_move_smoothly_with_the_size_of_a_group(spark):
+    """Made-up counts: a source with many symbols beside a large one without."""
+    limits = []
+    for size in (2, 199, 200, 201, 20_000):
+        rows = spark.range(20_000 + size).select(
+            F.lit("en").alias("lang"),
+            F.when(F.col("id") < size, "code").otherwise("prose").alias("source"),
+            F.when(F.col("id") < size, 50).otherwise(0).alias("n_symbols"),
+            F.lit(100).alias("n_words"), F.lit(500).alias("word_chars"), F.lit(5).alias("n_lines"),
+            *(F.lit(0).alias(c) for c in ("n_capitals", "n_repeat_words", "n_dup_lines")), F.lit(False).alias("base_failed"),
+        )
+        found = {r["_source"]: r["most_symbol_rate"] for r in quality.adaptive_thresholds(rows).collect()}
+        limits.append(found["code"])
+    assert limits == sorted(limits) and limits[0] < 0.2 and limits[-1] > 0.6
+    assert limits[3] - limits[1] < 0.01
+
+
+def test_shards_of_a_table_with_clashing_columns(spark, tmp_path):
+    rows = [(i, f"text {i % 3}", "own", "own", "own", "own") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, group string, part string, settled string, shard string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.document_shards(spark, str(tmp_path)).collect()
+    assert sorted(collections.Counter(r["shard"] for r in got).values()) == [5] * 8
