@@ -10,30 +10,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchcredit.llm import benchmark_leaks, mixing, near_duplicates, quality, sharding
-from searchcredit.llm.rows import matched, numbered_copies
+from searchcredit.llm.rows import ROW, numbered_rows
 from searchcredit.llm.storage import stored
 
 
+def numbered(docs: DataFrame, stage: str) -> tuple[DataFrame, str]:
+    """``docs`` written with a number for each row, and that column's name, which no other column has.
+
+    Decisions are about rows, as ids may repeat or be missing.
+    """
+    name = ROW
+    while name in docs.columns:
+        name += "_"
+    return numbered_rows(docs, f"{stage}-rows", name), name
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leaves out documents that the quality rules reject."""
-    keys = ["doc_id", "_text_hash"]
-    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    good = quality.quality_verdicts(hashed).where("kept").select(*(f"row.{k}" for k in keys))
-    return matched(numbered_copies(hashed, keys), numbered_copies(good, keys), keys).drop("_text_hash")
+    docs, row = numbered(docs, "quality")
+    good = quality.quality_verdicts(docs.select(row, "text", "lang", "source")).where("kept")
+    return docs.join(good.select(f"row.{row}"), row, "left_semi").drop(row)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each class of near duplicates."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    dropped = classes.where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    docs, row = numbered(docs, "near-duplicates")
+    classes = near_duplicates.row_classes(docs.select(F.col(row).alias(ROW), "doc_id", "text"))
+    return docs.join(classes.where("kept").select(F.col(ROW).alias(row)), row, "left_semi").drop(row)
 
 
 def leave_out_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leaves out documents that hold benchmark items."""
+    docs, row = numbered(docs, "benchmark")
     benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
-    leaked = stored(benchmark_leaks.benchmark_leaks(docs, benchmark).select("doc_id").distinct(), "leaked-documents")
-    return docs.join(leaked, "doc_id", "left_anti")
+    leaks = benchmark_leaks.benchmark_leaks(docs.select(F.col(row).alias("doc_id"), "text"), benchmark)
+    leaked = stored(leaks.select(F.col("doc_id").alias(row)).distinct(), "leaked-documents")
+    return docs.join(leaked, row, "left_anti").drop(row)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
