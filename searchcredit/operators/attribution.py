@@ -35,8 +35,10 @@ from searchcredit.schema import HIT_COLUMNS
 # Width of one attribution segment, in seconds of hit time.
 SEGMENT_SECONDS = 3600
 SEGMENT = "_segment"
-# Segment of hits without a readable time: after every other segment.
-NULL_TIME_SEGMENT = (1 << 63) - 1
+# Untimed hits without a touch of their own are spread over so many segments.
+UNTIMED_SPREAD = 64
+# Segment of hits without a readable time: after every other segment, with room behind it for those spread ones.
+NULL_TIME_SEGMENT = (1 << 63) - 1 - UNTIMED_SPREAD
 
 
 def segment_of(time_col: str = "hit_time", seconds: int = SEGMENT_SECONDS) -> Column:
@@ -187,7 +189,12 @@ def distinct_hits_by_visitor(
     and any derived columns; derived columns are functions of the twelve, so
     grouping on all of them is a distinct on the twelve. The exchange is by
     (scope, visitor, segment), which de-duplication and the carry then share.
+
+    Untimed hits without a touch come last in touch order and change nothing for
+    each other, so a gateway's share of them is spread over several segments.
     """
-    segmented = hits.withColumn(SEGMENT, segment_of("hit_time", seconds))
+    idle = F.col("hit_time").isNull() & ~is_search_touch()
+    spread = F.when(idle, 1 + F.pmod(F.xxhash64(*HIT_COLUMNS), F.lit(UNTIMED_SPREAD))).otherwise(0)
+    segmented = hits.withColumn(SEGMENT, segment_of("hit_time", seconds) + spread)
     partitioned = segmented.repartition(*scope, *visitor, SEGMENT)
     return partitioned.dropDuplicates(partitioned.columns)

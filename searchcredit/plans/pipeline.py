@@ -26,10 +26,14 @@ from searchcredit.operators.report import drop_unattributed, drop_zero_revenue,
 from searchcredit.schema import HIT_COLUMNS
 
 
+def with_hit_time(hits: DataFrame) -> DataFrame:
+    """Adds the numeric ``hit_time``."""
+    return hits.withColumn("hit_time", hit_time("hit_time_gmt"))
+
+
 def with_own_touch(hits: DataFrame, registry: DataFrame) -> DataFrame:
     """Adds ``hit_time`` and the hit's own ``se_domain`` / ``se_keyword``."""
-    timed = hits.withColumn("hit_time", hit_time("hit_time_gmt"))
-    return extract_search_keywords(timed, registry)
+    return extract_search_keywords(with_hit_time(hits), registry)
 
 
 def attributed_hits(
