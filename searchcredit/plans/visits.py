@@ -144,7 +144,7 @@ _VALID_DISTINCT = (
     + pipeline.touched_sql("dist")
 )
 _PURCHASE = "list_contains(string_split(event_list, ','), '1')"
-_VISITS = _VALID_DISTINCT + (
+VISIT_HITS_SQL = _VALID_DISTINCT + (
     ", timed AS (SELECT *, lag(hit_time) OVER (PARTITION BY ip ORDER BY hit_time) AS prev_time "
     "FROM touched WHERE hit_time IS NOT NULL), "
     "flagged AS (SELECT *, CASE WHEN prev_time IS NULL OR hit_time - prev_time > 1800 THEN hit_time END AS st "
@@ -153,7 +153,7 @@ _VISITS = _VALID_DISTINCT + (
     "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit_start FROM flagged)"
 )
 
-VISITOR_SESSIONS_SQL = _VISITS + (
+VISITOR_SESSIONS_SQL = VISIT_HITS_SQL + (
     " SELECT ip, visit_start AS start_time, max(hit_time) AS end_time, count(*) AS hits, "
     "count(*) FILTER (WHERE se_domain IS NOT NULL AND se_keyword IS NOT NULL) AS searches, "
     f"count(*) FILTER (WHERE {_PURCHASE}) AS purchases, "
@@ -161,7 +161,7 @@ VISITOR_SESSIONS_SQL = _VISITS + (
     "AS DECIMAL(24,6)) AS revenue FROM visits GROUP BY ip, visit_start"
 )
 
-SESSION_KEYWORD_REVENUE_SQL = _VISITS + ", " + pipeline.carried_sql("visits", visitor="ip, visit_start") + (
+SESSION_KEYWORD_REVENUE_SQL = VISIT_HITS_SQL + ", " + pipeline.carried_sql("visits", visitor="ip, visit_start") + (
     f" SELECT touch_domain AS se_domain, touch_keyword AS se_keyword, "
     f"CAST(sum({pipeline.sql_revenue('product_list')}) AS DECIMAL(24,6)) AS revenue FROM carried "
     f"WHERE {_PURCHASE} AND touch_domain IS NOT NULL AND touch_keyword IS NOT NULL "
