@@ -32,7 +32,7 @@ DELAY = "1 day"
 # Last second of the year 9999. Spark has no timestamp for later hits; they belong to no visit.
 LATEST = 253402300799
 
-_FRAGMENT = "ip string, last timestamp, fragment string"
+_FRAGMENT = "ip string, last double, fragment string"
 VISITS = (
     "ip string, start_time double, end_time double, hits long, searches long, purchases long, "
     f"revenue {MONEY_TYPE}, attributed_revenue {MONEY_TYPE}"
@@ -74,7 +74,7 @@ def _fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             bill = int(revenue) if bought else 0
             fragment = [time, time, 1, int(search), int(bought), bill, time if search else None, 0, [[time, bill]] if bought else []]
             by_visitor.setdefault(ip, []).append(fragment)
-        rows = [(ip, pd.Timestamp(f[1], unit="s"), json.dumps(f)) for ip, own in by_visitor.items() for f in joined(own)]
+        rows = [(ip, f[1], json.dumps(f)) for ip, own in by_visitor.items() for f in joined(own)]
         yield pd.DataFrame(rows, columns=["ip", "last", "fragment"])
 
 
@@ -112,7 +112,7 @@ def closed_visits(hits: DataFrame, delay: str = DELAY) -> DataFrame:
         bought.alias("bought"),
         F.when(bought, hit_revenue("product_list") * 1_000_000).otherwise(0).cast("long").alias("revenue"),
     )
-    fragments = facts.mapInPandas(_fragments, _FRAGMENT).withWatermark("last", delay)
+    fragments = facts.mapInPandas(_fragments, _FRAGMENT).withColumn("last", F.timestamp_seconds("last")).withWatermark("last", delay)
     return fragments.groupBy("ip").applyInPandasWithState(_close, VISITS, "visits string", "append", GroupStateTimeout.EventTimeTimeout)
 
 

@@ -16,7 +16,7 @@ def made_up_hits(seed: int = 4) -> list[tuple]:
     for visitor, count in ((None, 400), ("a", 60), ("b", 60), ("gateway", 3000)):
         time = 1_000_000.0
         for _ in range(count):
-            time += rng.choice([0, 1, 700, 1800]) if visitor == "gateway" else rng.choice([0, 30, 1800, 1801, 9000])
+            time += rng.choice([0, 1, 700, 1800]) if visitor == "gateway" else rng.choice([0, 30.125, 1800, 1801, 9000])
             keyword = rng.choice([None, None, None, "stove"])
             bought = rng.random() < 0.3
             hits.append((visitor, time, keyword and "bing.com", keyword, "1" if bought else "2", f"Camping;Stove;1;{rng.randint(-3, 9)}.5;"))
