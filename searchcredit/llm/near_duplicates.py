@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchcredit.llm.rows import ROW, likely_among, numbered_rows
+from searchcredit.llm.rows import likely_among
 from searchcredit.llm.storage import stored
 from searchcredit.llm.words import Words, grams, mix, slices
 from searchcredit.operators.components import connected_components
@@ -200,33 +200,57 @@ def near_duplicate_classes(
     pair: each text is compared with the group's most typical text, and only
     texts that this leaves in different classes are compared with each other.
 
-    Rows are told apart by themselves, not by ``doc_id``: rows that repeat an id
-    or have none are classed by their own texts. A class in which no row has an
-    id has a null ``class_id``. Texts without a word are equal only if they are
+    Classes are made of texts, not of ids: rows that repeat an id or have none
+    are classed by their own texts. A class in which no row has an id has a null
+    ``class_id``. Texts without a word are equal only if they are
     the same; a null text is a class of its own. Long texts are signed whole. An
     empty table gives an empty result.
     """
-    numbered = numbered_rows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "texts")
-    return row_classes(numbered, similarity, bands, rows).select("doc_id", "class_id", "n_links")
+    signed, texts = _classed_texts(docs, similarity, bands, rows)
+    return signed.join(texts, "digest", "left").select(
+        "doc_id",
+        F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("least.doc_id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+    )
 
 
-def row_classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Like :func:`near_duplicate_classes`, with the number and fate of each row.
+def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """One row of each class of near duplicates in ``docs``: that with the smallest ``doc_id``, or any if none has an id.
 
-    ``docs`` comes from :func:`~searchcredit.llm.rows.numbered_rows`. Returns
-    ``_row``, ``doc_id``, ``class_id``, ``n_links`` and ``kept``, which is true for one
-    row of each class: that with the smallest ``doc_id``.
+    All columns are kept, and so are all rows with a null text.
     """
-    text = F.col("text")
-    keyed = docs.select(F.col(ROW).alias("doc_id"), text, F.unhex(F.md5(text.cast("binary"))).alias("digest"))
-    signed = stored(keyed.mapInArrow(_with_bands(bands, rows), "doc_id long, digest binary, bands array<long>"), "signatures")
-    docs, own_ids = keyed, docs.select(F.col(ROW).alias("doc_id"), F.col("doc_id").cast("long").alias("own_id"))
-    first = signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("text_id"))
-    first = stored(first, "distinct-texts")
+    signed, texts = _classed_texts(docs, similarity, bands, rows)
+    chosen = texts.where("least.digest = digest").select("digest", F.col("least.doc_id").alias("doc_id"))
+    same = lambda a, b: (a["digest"] == b["digest"]) & a["doc_id"].eqNullSafe(b["doc_id"])
+    copies = signed.join(chosen, same(signed, chosen), "left_semi").groupBy("digest", "doc_id").agg(F.count(F.lit(1)).alias("copies"))
+    copies = stored(copies, "kept-texts")
+
+    row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), _digest())
+    kept = lambda condition: row.join(wanted := copies.where(condition), same(row, wanted), "left_semi")
+    # Rows that share both id and text are rare, and only they need to be told apart.
+    once = kept("copies = 1").select("row").unionByName(kept("copies > 1").dropDuplicates(["digest", "doc_id"]).select("row"))
+    return once.unionByName(row.where("digest is null").select("row")).select("row.*")
+
+
+def _digest() -> Column:
+    return F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest")
+
 
-    # One row for each band that several distinct texts share.
-    alone = signed.join(first.withColumnRenamed("text_id", "doc_id"), ["digest", "doc_id"], "left_semi")
-    banded = alone.select("doc_id", F.explode("bands").alias("band")).where(F.col("doc_id").isNotNull())
+def _classed_texts(docs: DataFrame, similarity: float, bands: int, rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` as (doc_id, digest), and each distinct text as (digest, least, n_links).
+
+    ``least`` holds the smallest doc_id of the text's class and the digest of the text that has it.
+    """
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"), _digest())
+    signed = stored(keyed.mapInArrow(_with_bands(bands, rows), "doc_id long, digest binary, bands array<long>"), "signatures")
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "digest")
+    first = signed.where("digest is not null").groupBy("digest").agg(F.min(order).alias("least"), F.first("bands").alias("bands"))
+    first = stored(first.withColumn("text_id", F.monotonically_increasing_id()), "distinct-texts")
+    signed = signed.select("doc_id", "digest")
+
+    # One row for each band that several distinct texts share. From here on, a text goes by its number.
+    alone = first.select(F.col("text_id").alias("doc_id"), "bands")
+    banded = alone.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = stored(banded.join(shared, "band"), "shared-bands")
 
@@ -242,8 +266,9 @@ def row_classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BA
     to_hub = members.join(hubs, "band").where(F.col("doc_id") != F.col("dst"))
     tested = stored(to_hub.select(F.col("doc_id").alias("src"), "dst").distinct(), "hub-pairs")
     involved = stored(tested.select(F.col("src").alias("doc_id")).union(tested.select("dst")).distinct(), "candidate-ids")
-    texts = likely_among(docs.select("doc_id", "text"), involved, "doc_id").join(involved, "doc_id", "left_semi")
-    texts = stored(texts.dropDuplicates(["doc_id"]), "candidate-texts")
+    involved = stored(first.select("digest", F.col("text_id").alias("doc_id")).join(involved, "doc_id", "left_semi"), "candidates")
+    texts = likely_among(keyed.select("digest", "text"), involved, "digest").join(involved, "digest")
+    texts = stored(texts.select("doc_id", "text").dropDuplicates(["doc_id"]), "candidate-texts")
     links = _near_pairs(tested, texts, similarity, "hub-links")
 
     # What a typical text has not joined is compared across the classes that exist by now.
@@ -262,7 +287,7 @@ def row_classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BA
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     open_texts = texts.join(open_members.select("doc_id").distinct(), "doc_id", "left_semi").repartition(tasks, "doc_id")
     sketched = stored(open_texts.select("doc_id", "text").mapInArrow(_with_sketches, "doc_id long, sketch array<long>"), "sketches")
-    described = alone.select("doc_id", "bands").dropDuplicates(["doc_id"]).join(sketched, "doc_id")
+    described = alone.join(sketched, "doc_id")
     open_members = open_members.join(described, "doc_id")
     # Each part of a large band meets the whole band in a task of its own.
     own_part = open_members.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
@@ -287,28 +312,9 @@ def row_classes(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BA
 
     ends = links.select(F.explode(F.array("src", "dst")).alias("text_id"))
     counts = ends.groupBy("text_id").agg(F.count(F.lit(1)).alias("n_links"))
-    # The least id of a class, and the row that has it.
-    identified = signed.select("doc_id", "digest").join(own_ids, "doc_id")
-    order = F.struct(F.col("own_id").isNull().alias("unknown"), "own_id", F.col("doc_id").alias("row"))
-    texts = (
-        identified.where("digest is not null")
-        .groupBy("digest")
-        .agg(F.min(order).alias("least"))
-        .join(first, "digest")
-        .join(classes.select(F.col("node").alias("text_id"), "component"), "text_id", "left")
-        .select("digest", "text_id", "least", F.coalesce("component", "text_id").alias("component"))
-    )
-    least = texts.groupBy("component").agg(F.min("least").alias("least"))
-    named = (
-        texts.drop("least")
-        .join(least, "component")
-        .join(counts, "text_id", "left")
-        .select("digest", "least", F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    )
-    return identified.join(named, "digest", "left").select(
-        F.col("doc_id").alias(ROW),
-        F.col("own_id").alias("doc_id"),
-        F.when(F.col("digest").isNull(), F.col("own_id")).otherwise(F.col("least.own_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        (F.col("digest").isNull() | (F.col("least.row") == F.col("doc_id"))).alias("kept"),
+    classed = first.join(classes.select(F.col("node").alias("text_id"), "component"), "text_id", "left").select(
+        "digest", "text_id", "least", F.coalesce("component", "text_id").alias("component")
     )
+    least = classed.groupBy("component").agg(F.min("least").alias("least"))
+    named = classed.drop("least").join(least, "component").join(counts, "text_id", "left")
+    return signed, stored(named.select("digest", "least", "n_links"), "classed-texts")

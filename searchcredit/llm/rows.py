@@ -7,25 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchcredit.llm.storage import stored
-
 COPY = "_copy"
-ROW = "_row"
 
 # Spark's bitmaps have a fixed size of 4 KB. At most this many are sent to each executor, 32 MB in all.
 BITMAP_BITS = 32768
 MOST_BITMAPS = 8192
 
 
-def numbered_rows(df: DataFrame, label: str, name: str = ROW) -> DataFrame:
-    """``df`` written with a number of its own for each row, as column ``name``.
-
-    The written numbers stay the same for every reader, so decisions about rows
-    can be joined back to them even where no column is unique.
-    """
-    return stored(df.withColumn(name, F.monotonically_increasing_id()), label)
-
-
 def numbered_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Numbers the rows that agree in all ``keys`` from 1, as column ``_copy``.
 
