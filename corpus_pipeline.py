@@ -6,46 +6,42 @@ written as Parquet and read again as the next stage's documents.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchcredit.llm import benchmark_leaks, mixing, near_duplicates, quality, sharding
-from searchcredit.llm.rows import ROW, numbered_rows
 from searchcredit.llm.storage import stored
 
 
-def numbered(docs: DataFrame, stage: str) -> tuple[DataFrame, str]:
-    """``docs`` written with a number for each row, and that column's name, which no other column has.
+def decided_docs(docs: DataFrame, decided: DataFrame, texts: Sequence[str], how: str) -> DataFrame:
+    """``docs`` joined (``how``) with decisions about texts, whose keys come from the columns ``texts``.
 
-    Decisions are about rows, as ids may repeat or be missing.
+    Ids may repeat or be missing, so a decision holds for all rows with the same values.
     """
-    name = ROW
-    while name in docs.columns:
-        name += "_"
-    return numbered_rows(docs, f"{stage}-rows", name), name
+    row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.xxhash64(*texts).alias("key"))
+    return row.join(decided, "key", how).select("row.*")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leaves out documents that the quality rules reject."""
-    docs, row = numbered(docs, "quality")
-    good = quality.quality_verdicts(docs.select(row, "text", "lang", "source")).where("kept")
-    return docs.join(good.select(f"row.{row}"), row, "left_semi").drop(row)
+    judged_by = ["text", "lang", "source"]
+    verdicts = quality.quality_verdicts(docs.select(*judged_by, F.xxhash64(*judged_by).alias("key")))
+    return decided_docs(docs, verdicts.where("kept").select("row.key").distinct(), judged_by, "left_semi")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each class of near duplicates."""
-    docs, row = numbered(docs, "near-duplicates")
-    classes = near_duplicates.row_classes(docs.select(F.col(row).alias(ROW), "doc_id", "text"))
-    return docs.join(classes.where("kept").select(F.col(ROW).alias(row)), row, "left_semi").drop(row)
+    return near_duplicates.without_near_duplicates(docs)
 
 
 def leave_out_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leaves out documents that hold benchmark items."""
-    docs, row = numbered(docs, "benchmark")
     benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
-    leaks = benchmark_leaks.benchmark_leaks(docs.select(F.col(row).alias("doc_id"), "text"), benchmark)
-    leaked = stored(leaks.select(F.col("doc_id").alias(row)).distinct(), "leaked-documents")
-    return docs.join(leaked, row, "left_anti").drop(row)
+    leaks = benchmark_leaks.benchmark_leaks(docs.select(F.xxhash64("text").alias("doc_id"), "text"), benchmark)
+    leaked = stored(leaks.select(F.col("doc_id").alias("key")).distinct(), "leaked-documents")
+    return decided_docs(docs, leaked, ["text"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
