@@ -5,7 +5,7 @@ Each function takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchcredit.functions.clock import hit_time, utc_date, utc_hour
@@ -19,8 +19,8 @@ from searchcredit.schema import CART_ADD_EVENT, PURCHASE_EVENT
 from searchcredit.schema import HIT_COLUMNS as _COLS
 from searchcredit.sources.tables import HitTables
 
-# Relative standard deviation asked of distinct-count sketches: errors stay well inside 5%.
-SKETCH_RSD = 0.01
+# Sketches of 2^14 registers: a standard error below 1%, while few values are counted almost exactly.
+SKETCH_BITS = 14
 
 
 def valid_distinct_hits(t: HitTables) -> DataFrame:
@@ -102,23 +102,31 @@ def hourly_traffic_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def about_distinct(value: Column) -> Column:
+    """Estimated number of distinct texts; the empty text counts as one of them."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), value), F.lit(SKETCH_BITS)))
+
+
 def approx_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-estimated distinct visitors and searchers per UTC day."""
     t = HitTables(spark, tables_dir)
-    touched = with_own_touch(valid_distinct_hits(t), t.engine_registry)
+    # Repeated hits don't change how many visitors there are, so none need be removed first.
+    touched = with_own_touch(load_hits(t.hit_log, t.raw_files), t.engine_registry)
     daily = touched.withColumn("day", utc_date("hit_time")).where(F.col("day").isNotNull())
     searching = F.when(F.col("se_domain").isNotNull() & F.col("se_keyword").isNotNull(), F.col("ip"))
     return daily.groupBy("day").agg(
-        F.approx_count_distinct("ip", SKETCH_RSD).alias("visitors"),
-        F.approx_count_distinct(searching, SKETCH_RSD).alias("searchers"),
+        about_distinct(F.col("ip")).alias("visitors"),
+        F.coalesce(about_distinct(searching), F.lit(0)).alias("searchers"),
     )
 
 
 def approx_distinct_searchers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-estimated distinct searching visitors per engine domain and keyword."""
-    searches = _searches(HitTables(spark, tables_dir))
+    t = HitTables(spark, tables_dir)
+    touched = with_own_touch(load_hits(t.hit_log, t.raw_files), t.engine_registry)
+    searches = touched.where(F.col("se_domain").isNotNull() & F.col("se_keyword").isNotNull())
     return searches.groupBy("se_domain", "se_keyword").agg(
-        F.approx_count_distinct("ip", SKETCH_RSD).cast("double").alias("searchers")
+        about_distinct(F.col("ip")).cast("double").alias("searchers")
     )
 
 
