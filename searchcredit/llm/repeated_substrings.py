@@ -3,14 +3,13 @@
 Every window of the wanted length goes to a bucket by the smallest hash of the
 short strings within it, so equal windows meet in one bucket. Only stretches
 whose smallest hash occurs again anywhere are sent. Each group of texts is a
-shard of its bucket. The suffixes of all shards start out shard after shard,
-and each round refines this interleave: suffixes are dealt out by the few bytes
-that precede them (their Burrows-Wheeler symbols) and otherwise keep their
-order, as in Holt and McMillan, "Merging of multi-string BWTs with
-applications" (Bioinformatics 2014). Each round makes
-the prefix by which suffixes are in order longer, without sorting them anew, and
-those with the whole prefix in common end up next to each other. All
-windows of such an interval but the earliest are repeats.
+shard of its bucket, with a Burrows-Wheeler transform of its own. The transforms
+are merged as in Holt and McMillan, "Merging of multi-string BWTs with
+applications" (Bioinformatics 2014): the interleave of the shards starts out
+shard after shard, and each round deals it out by the next symbols of the
+transforms. That makes the prefix by which the merged suffixes are in order
+longer, without sorting them anew, and those with the whole prefix in common end
+up in one interval. All windows of an interval but the earliest are repeats.
 
 A short string that very many groups hold would fill one bucket with the texts
 around it. Windows with such a smallest hash are dealt out by their own hash
@@ -172,34 +171,74 @@ def _repeating(size: int, seed: int, buckets: int):
     return question
 
 
-def _symbols(data: np.ndarray) -> tuple[int, np.ndarray]:
-    """For each position the rank of the bytes that start there, and their number: four, or two if ranks need over 16 bits."""
-    ring = np.append(data, data[:4]).astype(np.uint32)
-    fours = ring[:-4] << 24 | ring[1:-3] << 16 | ring[2:-2] << 8 | ring[3:-1]
-    known = np.unique(fours)
-    if known.size <= 1 << 16:
-        return 4, np.searchsorted(known, fours).astype(np.uint16)
-    return 2, (fours >> 16).astype(np.uint16)
-
-
-def common_prefix_intervals(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """All suffix positions ordered by their first ``length`` bytes, and the number of each one's interval.
-
-    ``data`` is taken as a ring, so callers leave out positions near its end.
+class _Shards:
+    """Texts of several shards one after another, each of them a ring."""
+
+    def __init__(self, data: np.ndarray, sizes: np.ndarray):
+        self.data, self.owner = data, np.repeat(np.arange(sizes.size, dtype=np.min_scalar_type(sizes.size)), sizes)
+        self.ends = np.cumsum(sizes)
+        self.sizes = sizes
+
+    def moved(self, places: np.ndarray, steps: int) -> np.ndarray:
+        """``places`` so many bytes further on in their shards, or back if negative."""
+        owner = self.owner[places]
+        begin, size = (self.ends - self.sizes)[owner], self.sizes[owner]
+        return begin + (places - begin + steps) % size
+
+    def symbols(self) -> tuple[int, np.ndarray]:
+        """For each place the rank of the bytes that start there, and their number: four, or two if ranks need over 16 bits."""
+        places, fours = np.arange(self.data.size), np.zeros(self.data.size, np.uint32)
+        for step in range(4):
+            fours = fours << 8 | self.data[self.moved(places, step)]
+        known = np.unique(fours)
+        if known.size <= 1 << 16:
+            return 4, np.searchsorted(known, fours).astype(np.uint16)
+        return 2, (fours >> 16).astype(np.uint16)
+
+    def suffixes(self, length: int) -> np.ndarray:
+        """Shard after shard, the places of a shard ordered by the ``length`` bytes that start there.
+
+        Ranks by a prefix and by the bytes behind it give ranks by twice that prefix.
+        """
+        places, known = np.arange(self.data.size), 1
+        key = self.owner.astype(np.int64) << 8 | self.data
+        while True:
+            order = np.argsort(key)
+            if known == length:
+                return order
+            rank = np.empty(order.size, np.int64)
+            rank[order] = np.cumsum(np.append(False, key[order][1:] != key[order][:-1]))
+            step = min(known, length - known)
+            key = rank << 32 | rank[self.moved(places, step)]
+            known += step
+
+
+def common_prefix_intervals(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """All places of ``data`` ordered by the ``length`` bytes that start there, and the number of each one's interval.
+
+    ``data`` holds shards of the given ``sizes``. The suffixes of each shard are
+    sorted once, which gives its Burrows-Wheeler transform. After that, only the
+    interleave is refined: it tells from which shard each next suffix of the
+    merged order comes. Suffixes are in one interval while all bytes up to then are
+    equal. A shard is taken as a ring, so callers leave out places near its end.
     """
-    total = data.size
-    if total < length:
-        return np.arange(total), np.arange(total)
-    width, symbols = _symbols(data)
-    order = np.arange(total, dtype=np.int32)
-    for step, preceding in [(1, data)] * (length % width) + [(width, symbols)] * (length // width):
-        order -= np.int32(step)
-        order[order < 0] += total
-        order = order[np.argsort(preceding[order], kind="stable")]
-    # Neighbours in this order belong together if they have the whole prefix in common.
-    prefix = prefix_hash(np.append(data, data[:length]))
-    common = span_hash(prefix, slice(0, total), slice(length, length + total))[order]
-    return order, np.cumsum(np.append(False, common[1:] != common[:-1]))
+    shards = _Shards(data, sizes)
+    if not data.size:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    suffixes = shards.suffixes(length)
+    width, symbols = shards.symbols()
+    single, wide = data[shards.moved(suffixes, -1)], symbols[shards.moved(suffixes, -width)]
+    interleave, interval = shards.owner, np.zeros(data.size, np.int32)
+    for transform in [single] * (length % width) + [wide] * (length // width):
+        preceding = np.empty_like(transform)
+        preceding[np.argsort(interleave, kind="stable")] = transform  # each shard's symbols are read in its own order
+        dealt = np.argsort(preceding, kind="stable")
+        interleave, preceding, interval = interleave[dealt], preceding[dealt], interval[dealt]
+        differs = (preceding[1:] != preceding[:-1]) | (interval[1:] != interval[:-1])
+        interval = np.cumsum(np.append(False, differs), dtype=np.int32)
+    order = np.empty_like(suffixes)
+    order[np.argsort(interleave, kind="stable")] = suffixes
+    return order, interval
 
 
 def _repeats(size: int):
@@ -228,7 +267,8 @@ def _repeats(size: int):
         own = np.flatnonzero(ordered)
         lengths = count[own] + size - 1
         kept = np.repeat(ordered, count + size - 1)
-        rank, interval = common_prefix_intervals(data[kept], size)
+        shards = np.bincount(sender[own], lengths).astype(np.int64)
+        rank, interval = common_prefix_intervals(data[kept], shards[shards > 0], size)
         of = np.empty(rank.size, np.int32)
         of[rank] = interval
         shift = np.repeat(np.cumsum(lengths) - lengths, count[own])

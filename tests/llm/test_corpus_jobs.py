@@ -10,6 +10,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -46,7 +47,12 @@ def by_id(df) -> dict:
     return {r["doc_id"]: r for r in df.collect()}
 
 
-def test_removed_passages_equal_brute_force(docs):
+GROUP_SIZES = [exchange.GROUP_BYTES, 2000]  # one group of texts, or many
+
+
+@pytest.mark.parametrize("group_bytes", GROUP_SIZES)
+def test_removed_passages_equal_brute_force(docs, monkeypatch, group_bytes):
+    monkeypatch.setattr(exchange, "GROUP_BYTES", group_bytes)
     seen, texts = {}, [(t or "").encode().split() for t in made_up_texts()]
     for i, words in enumerate(texts):
         for k in range(len(words) - 12):
@@ -60,8 +66,9 @@ def test_removed_passages_equal_brute_force(docs):
         assert got[i]["row"].asDict() == {"doc_id": i, "lang": ["en", None][i % 2], "source": ["b", "a", None][i % 3], "n_chars": None, "size": "own"}
 
 
-@pytest.mark.parametrize("size", [100, 51])
-def test_removed_substrings_equal_brute_force(docs, size):
+@pytest.mark.parametrize("size, group_bytes", [*itertools.product([100, 51], GROUP_SIZES)])
+def test_removed_substrings_equal_brute_force(docs, monkeypatch, size, group_bytes):
+    monkeypatch.setattr(exchange, "GROUP_BYTES", group_bytes)
     stamped = docs.withColumn("seen_at", F.lit("2024-05-06 07:08:09").cast("timestamp"))
     seen, got = set(), {r["row"]["doc_id"]: r for r in repeated_substrings.without_repeated_substrings(stamped, size).collect()}
     for i, text in enumerate(made_up_texts()):
@@ -76,6 +83,19 @@ def test_removed_substrings_equal_brute_force(docs, size):
         assert got[i]["row"]["size"] == "own" and str(got[i]["row"]["seen_at"]) == "2024-05-06 07:08:09"
 
 
+@pytest.mark.parametrize("letters, length", [(b"ab", 9), (bytes(range(256)), 6), (b"a", 5)])
+def test_merged_transforms_order_the_suffixes_of_all_shards(letters, length):
+    rng = random.Random(length)
+    shards = [bytes(rng.choices(letters, k=rng.randint(length, 3000))) for _ in range(7)]
+    order, interval = repeated_substrings.common_prefix_intervals(
+        np.frombuffer(b"".join(shards), np.uint8), np.array([len(s) for s in shards]), length
+    )
+    prefixes = [(s + s)[i : i + length] for s in shards for i in range(len(s))]
+    assert sorted(order) == list(range(len(prefixes)))
+    assert [prefixes[i] for i in order] == sorted(prefixes)
+    assert [sorted(set(prefixes))[i] for i in interval] == sorted(prefixes)
+
+
 def test_a_common_string_is_not_sent_to_one_bucket(spark, monkeypatch):
     monkeypatch.setattr(exchange, "GROUP_BYTES", 1000)
     rng = random.Random(3)
