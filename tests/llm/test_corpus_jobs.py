@@ -229,6 +229,26 @@ def test_mix_meets_targets(spark):
     assert abs(sum(s[1] for s in sums.values()) - 1.5 * sum(r[2] for r in rows)) < 1
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_targets_equal_repeated_resharing(spark, seed):
+    """The excess of full sources is shared again and again by weight, until no source is above its limit."""
+    rng = random.Random(seed)
+    sizes = {name: rng.choice([0, 1, 10, 1000, 10**6]) * rng.randint(1, 9) for name in [*"bcdefgé", "B", "", None]}
+    order = sorted((n for n in sizes if n is not None), key=lambda n: n.encode()) + [None]
+    weights = {name: (5, 2, 1)[i % 3] for i, name in enumerate(order)}
+    targets, spare, takers = dict.fromkeys(order, 0.0), 1.5 * sum(sizes.values()), set(order)
+    while spare > 1e-6 and takers:
+        whole = sum(weights[n] for n in takers)
+        for name in takers:
+            targets[name] += spare * weights[name] / whole
+        spare = sum(max(targets[n] - 2 * sizes[n], 0) for n in order)
+        takers = {n for n in takers if targets[n] < 2 * sizes[n]}
+        targets = {n: min(t, 2 * sizes[n]) for n, t in targets.items()}
+    table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    got = {r["source"]: r["target"] for r in mixing.source_targets(table).collect()}
+    assert got == pytest.approx(targets, rel=1e-9, abs=1e-3)
+
+
 def test_shards_are_even_and_keep_equal_texts(spark):
     rows = [(i, "same" if i % 3 == 0 else f"text {i // 4}" if i % 3 == 1 else None if i == 5 else f"alone {i}", i) for i in range(803)]
     texts = spark.createDataFrame(rows, "doc_id long, text string, size long")
@@ -283,6 +303,36 @@ def test_license_phrases_and_notices(spark):
     assert tuple(got[3])[1:5] == (0, 0, None, None) and got[4]["n_base"] == 0
 
 
+def test_license_phrases_equal_brute_force(spark):
+    rng = random.Random(4)
+    parts = ["MIT", "mit", "License", "license", "LICENSE", "apache", "General", "public", "ß", "日本", "x9"]
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", "-", "\n", "", ". "]) for _ in range(rng.randint(0, 60))) for _ in range(300)]
+    got = by_id(licenses.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, text in enumerate(texts):
+        lower = "".join(c.lower() if c.isascii() else c for c in text)
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+        found = [
+            (k, label)
+            for phrase, label in {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}.items()
+            for k in range(len(words))
+            if words[k : k + len(phrase.split())] == phrase.split()
+        ]
+        places = [k for k, _ in found]
+        labels = ",".join(sorted({label for _, label in found}))
+        want = (len(words), len(found), min(places, default=None), max(places, default=None), labels)
+        assert tuple(got[i])[1:6] == want
+        assert set(labels.split(",")) - {""} <= set(got[i]["labels"].split(",")) and 0 <= got[i]["score"] <= 1
+
+
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert licenses.license_scan(none).count() == 0
+    assert tokens.with_token_counts(none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
+    pages = warc.with_revisits(spark.createDataFrame([], "page_id long, url string, html string"))
+    warc.write_warc(pages, str(tmp_path / "archives"))
+    assert warc.archived_payloads(warc.read_warc(spark, str(tmp_path / "archives"))).count() == 0
+
+
 def test_pipeline_stages_keep_columns_and_take_empty_tables(spark, docs, tmp_path):
     spark.createDataFrame([(1, "no such text stands anywhere here")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for rows in (docs, docs.limit(0)):
