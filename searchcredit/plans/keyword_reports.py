@@ -320,8 +320,7 @@ def day_reports(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
 def report_history_upsert(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
     """Per-day keyword reports merged into a history table, then the table's rows.
 
-    Every day is loaded, then loaded again; the second load replaces the first
-    day by day, so the table holds each day's report once.
+    A day that is loaded again replaces its earlier rows, so the table holds each day's report once.
     """
     from searchcredit.session import new_scratch_path
     from searchcredit.sources.history import ReportHistory
@@ -329,7 +328,6 @@ def report_history_upsert(spark: SparkSession, tables_dir: str, history_path: st
     history = ReportHistory(spark, history_path or new_scratch_path(spark, "report-history"))
     totals, days = day_reports(spark, tables_dir)
     history.merge_days(totals, days)
-    history.merge_days(totals, days)
     return history.read()
 
 
