@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchcredit.functions.clock import hit_time
-from searchcredit.operators.lookups import small_side
 from searchcredit.schema import HIT_COLUMNS, SOURCE_FILE, MissingColumnsError, missing_hit_columns
 
 
@@ -44,7 +43,7 @@ def load_hits(hit_log: DataFrame, raw_files: DataFrame) -> DataFrame:
     are under the broadcast threshold; otherwise the semi-join shuffles and
     adaptive execution splits skew.
     """
-    files = small_side(valid_files(raw_files))
+    files = valid_files(raw_files)
     kept = hit_log.join(files, hit_log[SOURCE_FILE] == files["file_path"], "left_semi")
     return fill_empty(kept.select(*HIT_COLUMNS, SOURCE_FILE))
 

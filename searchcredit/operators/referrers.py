@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchcredit.functions import referrers as R
-from searchcredit.operators.lookups import small_side
 from searchcredit.schema import DEFAULT_ENGINES
 
 
@@ -35,9 +34,7 @@ def classify_search_engines(df: DataFrame, registry: DataFrame) -> DataFrame:
     A left join against the registry (broadcast when Spark's size statistics allow): sub-domains fold
     into their engine, country domains and unknown engines give nulls.
     """
-    reg = small_side(
-        registry.select(F.col("se_domain").alias("_engine"), F.col("query_param").alias("_param")),
-    )
+    reg = registry.select(F.col("se_domain").alias("_engine"), F.col("query_param").alias("_param"))
     with_domain = df.withColumn("_base", R.base_domain("referrer"))
     joined = with_domain.join(reg, with_domain["_base"] == reg["_engine"], "left")
     return joined.withColumnRenamed("_engine", "se_domain").withColumnRenamed("_param", "query_param").drop("_base")

@@ -10,7 +10,6 @@ from searchcredit.functions.commerce import has_event
 from searchcredit.operators.attribution import SEGMENT, attribution_inputs, distinct_hits_by_visitor
 from searchcredit.operators.hits import load_hits
 from searchcredit.operators.journeys import journey_hits, removal_effects, step_counts
-from searchcredit.operators.lookups import small_side
 from searchcredit.operators.timeline import running_aggregate
 from searchcredit.plans import pipeline
 from searchcredit.plans.traffic import valid_distinct_hits
@@ -52,7 +51,7 @@ def unregistered_search_engines(spark: SparkSession, tables_dir: str) -> DataFra
     registry = t.engine_registry
     parameters = [r["query_param"] for r in registry.select("query_param").distinct().collect()]  # a few names
     hits = valid_distinct_hits(t).select("ip", "hit_time_gmt", "referrer")
-    engines = small_side(registry.select(F.col("se_domain").alias("base_domain")))
+    engines = registry.select(F.col("se_domain").alias("base_domain"))
     outside = (
         hits.withColumns({"host": R.referrer_host("referrer"), "base_domain": R.base_domain("referrer")})
         .where(F.col("host") != "")

@@ -12,7 +12,6 @@ from searchcredit.functions.clock import hit_time, utc_date, utc_hour
 from searchcredit.functions.commerce import event_tokens, has_event
 from searchcredit.functions.referrers import base_domain
 from searchcredit.operators.hits import dedup_hits, load_hits
-from searchcredit.operators.lookups import small_side
 from searchcredit.plans import pipeline as _sql
 from searchcredit.plans.pipeline import with_own_touch
 from searchcredit.schema import CART_ADD_EVENT, PURCHASE_EVENT
@@ -38,7 +37,7 @@ def _time():
 
 
 def _codes(t: HitTables) -> DataFrame:
-    return small_side(t.event_codes.select("code", "event_name"))
+    return t.event_codes.select("code", "event_name")
 
 
 def event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +153,7 @@ def referrer_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("hits"),
         F.count_distinct("ip").alias("visitors"),
     )
-    engines = small_side(t.engine_registry.select(F.col("se_domain").alias("base_domain")))
+    engines = t.engine_registry.select(F.col("se_domain").alias("base_domain"))
     flagged = counted.join(engines.withColumn("registered", F.lit(True)), "base_domain", "left")
     return flagged.select("base_domain", "hits", "visitors", F.coalesce("registered", F.lit(False)).alias("registered"))
 
