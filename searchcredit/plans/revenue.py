@@ -16,7 +16,8 @@ from pyspark.sql.types import StringType
 from searchcredit.functions.clock import iso_week_start
 from searchcredit.functions.commerce import has_event, piece_amount, piece_field, product_pieces, signed_revenue
 from searchcredit.operators.hits import load_hits
-from searchcredit.operators.report import drop_unattributed
+from searchcredit.operators.ranking import number_rows
+from searchcredit.operators.report import drop_unattributed, rank_order
 from searchcredit.plans import pipeline
 from searchcredit.plans.keyword_reports import keyword_revenue_by_day
 from searchcredit.plans.pipeline import with_own_touch
@@ -140,8 +141,10 @@ def engine_weekly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily revenue rank of each keyword and its move since the previous day it ranked."""
     daily = keyword_revenue_by_day(spark, tables_dir).where(F.col("day").isNotNull())
-    by_day = Window.partitionBy("day").orderBy(F.col("revenue").desc(), "se_domain", "se_keyword")
-    ranked = daily.withColumn("rank", F.row_number().over(by_day).cast("int"))
+    # Numbered across all days at once, so that no task holds a whole day's keywords.
+    numbered = number_rows(daily, [F.col("day").asc(), *rank_order()])
+    first = numbered.groupBy("day").agg(F.min("position").alias("first"))
+    ranked = numbered.join(first, "day").withColumn("rank", (F.col("position") - F.col("first") + 1).cast("int"))
     history = Window.partitionBy("se_domain", "se_keyword").orderBy("day")
     moved = ranked.withColumn("prev_rank", F.lag("rank").over(history)).withColumn(
         "prev_day", F.lag("day").over(history)
