@@ -32,6 +32,9 @@ DELAY = "1 day"
 # Last second of the year 9999. Spark has no timestamp for later hits; they belong to no visit.
 LATEST = 253402300799
 
+# Addresses share this many states: a call for each address would take longer than its visits. Checkpoints depend on this number.
+ADDRESS_GROUPS = 2048
+
 _FRAGMENT = "ip string, last double, fragment string"
 VISITS = (
     "ip string, start_time double, end_time double, hits long, searches long, purchases long, "
@@ -78,23 +81,33 @@ def _fragments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["ip", "last", "fragment"])
 
 
-def _close(key: tuple[str], arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    known = json.loads(state.get[0]) if state.exists else []
+def _close(key: tuple[int], arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Closes the visits of a group of addresses; the state holds the open ones of each address."""
+    known: dict[str, list[Fragment]] = json.loads(state.get[0]) if state.exists else {}
     if not state.hasTimedOut:
-        known += [json.loads(f) for rows in arrived for f in rows["fragment"]]
+        for rows in arrived:
+            for ip, fragment in zip(rows["ip"], rows["fragment"]):
+                known.setdefault(ip, []).append(json.loads(fragment))
     now = state.getCurrentWatermarkMs() / 1000
-    visits = joined(known, settled=now)
-    closed = [v for v in visits if v[1] + VISIT_GAP_SECONDS < now]
-    waiting = [v for v in visits if v[1] + VISIT_GAP_SECONDS >= now]
+    closed, waiting = [], {}
+    for ip, fragments in known.items():
+        for visit in joined(fragments, settled=now):
+            if visit[1] + VISIT_GAP_SECONDS < now:
+                closed.append((ip, *visit[:5], _money(visit[5]), _money(visit[7])))
+            else:
+                waiting.setdefault(ip, []).append(visit)
     if waiting:
         state.update((json.dumps(waiting),))
-        state.setTimeoutTimestamp(int(max(min(v[1] for v in waiting) + VISIT_GAP_SECONDS, now) * 1000) + 1)
+        first_end = min(visit[1] for visits in waiting.values() for visit in visits)
+        state.setTimeoutTimestamp(int(max(first_end + VISIT_GAP_SECONDS, now) * 1000) + 1)
     else:
         state.remove()
-    money = lambda millionths: Decimal(millionths).scaleb(-6)
     if closed:
-        rows = [(key[0], *v[:5], money(v[5]), money(v[7])) for v in closed]
-        yield pd.DataFrame(rows, columns=[column.split()[0] for column in VISITS.split(", ")])
+        yield pd.DataFrame(closed, columns=[column.split()[0] for column in VISITS.split(", ")])
+
+
+def _money(millionths: int) -> Decimal:
+    return Decimal(millionths).scaleb(-6)
 
 
 def closed_visits(hits: DataFrame, delay: str = DELAY) -> DataFrame:
@@ -113,7 +126,8 @@ def closed_visits(hits: DataFrame, delay: str = DELAY) -> DataFrame:
         F.when(bought, hit_revenue("product_list") * 1_000_000).otherwise(0).cast("long").alias("revenue"),
     )
     fragments = facts.mapInPandas(_fragments, _FRAGMENT).withColumn("last", F.timestamp_seconds("last")).withWatermark("last", delay)
-    return fragments.groupBy("ip").applyInPandasWithState(_close, VISITS, "visits string", "append", GroupStateTimeout.EventTimeTimeout)
+    grouped = fragments.withColumn("addresses", F.pmod(F.xxhash64("ip"), F.lit(ADDRESS_GROUPS))).groupBy("addresses")
+    return grouped.applyInPandasWithState(_close, VISITS, "visits string", "append", GroupStateTimeout.EventTimeTimeout)
 
 
 class VisitStream:

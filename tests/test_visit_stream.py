@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
-from searchcredit.streaming.visits import VisitStream, joined
+from searchcredit.streaming.visits import ADDRESS_GROUPS, VisitStream, joined
 
 SCHEMA = "ip string, hit_time double, se_domain string, se_keyword string, event_list string, product_list string"
 
@@ -59,3 +59,12 @@ def test_a_visit_without_pause_keeps_a_small_state():
         bought = [time, time, 1, 0, 1, 5, None, 0, [[time, 5]]]
         known = joined([*known, bought], settled=time - 3600)
     assert len(known) == 1 and known[0][5] == 50_000 and len(known[0][8]) <= 37
+
+
+def test_many_addresses_share_few_states(spark, tmp_path):
+    hits = [(f"address {i}", 1e6 + i % 7, None, None, "2", "") for i in range(3 * ADDRESS_GROUPS)]
+    spark.createDataFrame(hits, SCHEMA).write.parquet(f"{tmp_path}/clean_hits")
+    query = VisitStream(spark, str(tmp_path), f"{tmp_path}/checkpoint").start(available_now=True)
+    query.awaitTermination()
+    states = [operator["numRowsTotal"] for progress in query.recentProgress for operator in progress["stateOperators"]]
+    assert 0 < max(states) <= ADDRESS_GROUPS
