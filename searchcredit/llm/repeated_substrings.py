@@ -124,12 +124,14 @@ def _seeds(size: int, seed: int, buckets: int):
 def _seen_elsewhere(common_groups: int):
     def reply(packets: list[Packet]) -> Iterator[Packet]:
         keys = [np.frombuffer(p[2], np.uint32) for p in packets]
-        seeds, times = np.unique(np.concatenate(keys), return_counts=True)
-        again, common = seeds[times > 1], seeds[times > common_groups]
+        _, inverse, times = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+        groups, start = times[inverse], 0  # how many groups hold each seed, looked up once for all packets
         for packet, own in zip(packets, keys):
-            hits = own[np.isin(own, again)]
-            if hits.size:
-                yield packet[0], packet[1], hits.tobytes(), np.isin(hits, common).tobytes(), b""
+            held = groups[start : start + own.size]
+            start += own.size
+            again = held > 1
+            if again.any():
+                yield packet[0], packet[1], own[again].tobytes(), (held[again] > common_groups).tobytes(), b""
 
     return reply
 

@@ -9,6 +9,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,22 @@ def test_removed_substrings_equal_brute_force(docs, monkeypatch, size, group_byt
         assert got[i]["row"]["size"] == "own" and str(got[i]["row"]["seen_at"]) == "2024-05-06 07:08:09"
 
 
+def test_a_bucket_of_seeds_answers_many_groups_in_one_pass():
+    """The time of an answer follows the number of seeds, not the number of groups times that of seeds."""
+    numbers = np.random.default_rng(7)
+    often = numbers.integers(0, 2**32, 9000, dtype=np.uint32)
+    keys = [np.unique(np.append(numbers.choice(often, 25), numbers.integers(0, 2**32, 55, dtype=np.uint32))) for _ in range(1500)]
+    begun = time.process_time()
+    counts = collections.Counter(np.concatenate(keys).tolist())
+    counted = time.process_time()
+    answers = {p[1]: p for p in repeated_substrings._seen_elsewhere(4)([(3, i, k.tobytes(), b"", b"") for i, k in enumerate(keys)])}
+    assert time.process_time() - counted < 10 * (counted - begun)
+    for i, own in enumerate(keys):
+        again = [k for k in own.tolist() if counts[k] > 1]
+        assert np.frombuffer(answers[i][2], np.uint32).tolist() == again
+        assert np.frombuffer(answers[i][3], bool).tolist() == [counts[k] > 4 for k in again]
+
+
 @pytest.mark.parametrize("letters, length", [(b"ab", 9), (bytes(range(256)), 6), (b"a", 5)])
 def test_merged_transforms_order_the_suffixes_of_all_shards(letters, length):
     rng = random.Random(length)
