@@ -179,8 +179,8 @@ def _confirmed(similarity: float):
 
 def _near_pairs(pairs: DataFrame, texts: DataFrame, similarity: float, label: str) -> DataFrame:
     """Those of ``pairs`` (src, dst) whose texts are similar enough."""
-    joined = pairs.join(texts.select(F.col("doc_id").alias("src"), "text"), "src").join(
-        texts.select(F.col("doc_id").alias("dst"), F.col("text").alias("other_text")), "dst"
+    joined = pairs.join(texts.select(F.col("doc_id").alias("src"), "text").hint("merge"), "src").join(
+        texts.select(F.col("doc_id").alias("dst"), F.col("text").alias("other_text")).hint("merge"), "dst"
     )
     found = joined.select("src", "dst", "text", "other_text").mapInArrow(
         _confirmed(similarity), "src long, dst long, similarity double"
@@ -188,6 +188,18 @@ def _near_pairs(pairs: DataFrame, texts: DataFrame, similarity: float, label: st
     return stored(found, label)
 
 
+def shared_bands(texts: DataFrame) -> DataFrame:
+    """One row (band, doc_id, members) for each band that several of ``texts`` (doc_id, bands) have.
+
+    Like all joins here of whole texts or of a row for each band, this one is a
+    merge join. Spark takes such rows for a small part of the stored table that
+    they come from, and would gather millions of them in the driver to broadcast them.
+    """
+    banded = texts.select("doc_id", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    return banded.join(shared.hint("merge"), "band")
+
+
 def near_duplicate_classes(
     docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS
 ) -> DataFrame:
@@ -250,20 +262,18 @@ def _classed_texts(docs: DataFrame, similarity: float, bands: int, rows: int) ->
 
     # One row for each band that several distinct texts share. From here on, a text goes by its number.
     alone = first.select(F.col("text_id").alias("doc_id"), "bands")
-    banded = alone.select("doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    members = stored(banded.join(shared, "band"), "shared-bands")
+    members = stored(shared_bands(alone), "shared-bands")
 
     # The most typical text of a band is the one whose bands are shared most.
     typical = members.groupBy("doc_id").agg(F.sum("members").alias("weight"))
     hubs = (
         members.select("band", "doc_id")
-        .join(typical, "doc_id")
+        .join(typical.hint("merge"), "doc_id")
         .groupBy("band")
         .agg(F.max(F.struct("weight", -F.col("doc_id"))).alias("top"))
         .select("band", (-F.col("top.col2")).alias("dst"))
     )
-    to_hub = members.join(hubs, "band").where(F.col("doc_id") != F.col("dst"))
+    to_hub = members.join(hubs.hint("merge"), "band").where(F.col("doc_id") != F.col("dst"))
     tested = stored(to_hub.select(F.col("doc_id").alias("src"), "dst").distinct(), "hub-pairs")
     involved = stored(tested.select(F.col("src").alias("doc_id")).union(tested.select("dst")).distinct(), "candidate-ids")
     involved = stored(first.select("digest", F.col("text_id").alias("doc_id")).join(involved, "doc_id", "left_semi"), "candidates")
@@ -282,13 +292,13 @@ def _classed_texts(docs: DataFrame, similarity: float, bands: int, rows: int) ->
         F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts")
     )
     mixed = mixed.where("low < high").select("band", "parts")
-    open_members = stored(open_members.join(mixed, "band"), "open-bands")
+    open_members = stored(open_members.join(mixed.hint("merge"), "band"), "open-bands")
     # Few bytes but much work: without a fixed number, small partitions would be merged into one task.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     open_texts = texts.join(open_members.select("doc_id").distinct(), "doc_id", "left_semi").repartition(tasks, "doc_id")
     sketched = stored(open_texts.select("doc_id", "text").mapInArrow(_with_sketches, "doc_id long, sketch array<long>"), "sketches")
-    described = alone.join(sketched, "doc_id")
-    open_members = open_members.join(described, "doc_id")
+    described = alone.join(sketched.hint("merge"), "doc_id")
+    open_members = open_members.join(described.hint("merge"), "doc_id")
     # Each part of a large band meets the whole band in a task of its own.
     own_part = open_members.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
     every_part = open_members.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))

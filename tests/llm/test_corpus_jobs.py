@@ -371,6 +371,13 @@ def test_digests_are_those_of_the_kept_texts(spark, docs, tmp_path):
             assert substrings[i]["kept_sha256"] == hashlib.sha256(data).hexdigest()
 
 
+def test_bands_of_texts_are_not_broadcast(spark, tmp_path):
+    spark.range(100).selectExpr("id AS doc_id", "array(id, id % 7 + 1000) AS bands").write.parquet(f"{tmp_path}/texts")
+    bands = near_duplicates.shared_bands(spark.read.parquet(f"{tmp_path}/texts"))
+    assert "Broadcast" not in bands._jdf.queryExecution().executedPlan().toString()
+    assert {r["members"] for r in bands.collect()} == {14, 15} and bands.count() == 100
+
+
 def test_near_duplicates_of_rows_without_unique_ids(spark):
     """Made-up texts whose ids are small integers, repeat or are missing."""
     texts = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(6)]
