@@ -8,9 +8,12 @@ import tempfile
 import threading
 
 import pytest
+from pyspark.sql import functions as F
 
 from searchcredit.plans.report_job import run_report_job
 from searchcredit.schema import HIT_COLUMNS
+from searchcredit.session import run_together
+from searchcredit.sources.tsv import scan_hit_files
 from searchcredit.streaming import file_reports
 from searchcredit.streaming.file_reports import (
     FileReportStream,
@@ -116,3 +119,27 @@ def test_reports_are_whole_under_a_limit_of_rows_per_file(spark, tmp_path):
         assert len(report.readlines()) == 6
     reports = published_reports(spark, str(tmp_path)).collect()
     assert [r["source_file"] for r in reports] == ["raw/a+b %25 é.tsv"] * 5
+
+
+def test_hits_that_a_job_has_no_use_for_are_not_written(spark, tmp_path):
+    rows = [["1", "x"], ["2", "y"], ["3", "x"]]  # made-up hits: a time and an address
+    line = {"hit_time_gmt": 0, "ip": 1}
+    texts = ["\t".join(row[line[c]] if c in line else "" for c in HIT_COLUMNS) for row in rows]
+    (tmp_path / "a.tsv").write_text("\n".join(["\t".join(HIT_COLUMNS), *texts]) + "\n")
+    (tmp_path / "b.tsv").write_text("\n".join(["\t".join(HIT_COLUMNS), texts[0] + "\tsurplus"]) + "\n")
+    hits, files = scan_hit_files(
+        spark,
+        [str(tmp_path / "a.tsv"), str(tmp_path / "b.tsv")],
+        derive=lambda hits: hits.withColumn("twice", F.repeat("hit_time_gmt", F.lit(2))),
+        keep=lambda hits: hits.ip == "x",
+    )
+    assert sorted(r["twice"] for r in hits.collect()) == ["11", "33"]
+    assert [f.valid for f in files] == [True, False]
+    written = spark.read.parquet(*hits.inputFiles())
+    assert written.where("fault is null").count() == 2
+
+
+def test_small_jobs_run_at_the_same_time(spark):
+    both = threading.Barrier(2, timeout=60)
+    count = spark.range(3).count
+    assert run_together(spark, lambda: (both.wait(), count())[1], lambda: (both.wait(), count() + 1)[1]) == [3, 4]
