@@ -145,3 +145,11 @@ def test_header_only_input_gives_header_only_report(spark):
     assert cli.main(["report", source, "--output-dir", folder, "--run-date", str(dt.date(2026, 3, 1))]) == 0
     with open(os.path.join(folder, "[2026-03-01]_SearchKeywordPerformance.tab")) as f:
         assert f.read() == "Search Engine Domain\tSearch Keyword\tRevenue\n"
+
+
+def test_referrers_lose_leading_blanks_tabs_and_line_ends(spark):
+    from searchcredit.functions.referrers import stripped_referrer
+
+    texts = {None: "", "": "", " \x00\tHTTP://A.de/ b": "http://a.de/ b", "a\tb\rc\nd ": "abcd ", "\x00": "", "!a b": "!a b", "É x": "é x"}
+    rows = spark.createDataFrame([(t,) for t in texts], "referrer string")
+    assert {r[0]: r[1] for r in rows.select("referrer", stripped_referrer("referrer")).collect()} == texts
